@@ -12,6 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from furrow.functions.expressions import trim_spaces
 from furrow.operators.clean import FLAG_ORDER, flag_note, flag_position, quality_flag
@@ -25,6 +34,23 @@ MEASURES = ["area", "production", "annual_rainfall", "fertilizer", "pesticide",
 NUMERIC = ["crop_year", *MEASURES]
 DATA_COLUMNS = ["crop", "crop_year", "season", "state", *MEASURES]
 EXTREME_YIELD = 1000
+# The declared layout of the raw crop table.
+RAW_SCHEMA = StructType(
+    [
+        StructField("id", LongType(), False),
+        StructField("crop", StringType()),
+        StructField("crop_year", IntegerType()),
+        StructField("season", StringType()),
+        StructField("state", StringType()),
+        StructField("area", DecimalType(15, 2)),
+        StructField("production", LongType()),
+        StructField("annual_rainfall", DecimalType(10, 2)),
+        StructField("fertilizer", DecimalType(15, 2)),
+        StructField("pesticide", DecimalType(15, 2)),
+        StructField("yield", DecimalType(15, 6)),
+        StructField("created_at", TimestampType(), False),
+    ]
+)
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
