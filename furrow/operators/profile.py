@@ -12,12 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.expressions import ident, text
 from furrow.functions.quantiles import exact_quantiles
 
 
-def _rows_of(one_row: DataFrame, structs: list[Column]) -> DataFrame:
-    """Turn a one-row aggregate into rows, one struct each (bounded by the column count)."""
-    return one_row.select(F.inline(F.array(*structs)))
+def _rows_of(one_row: DataFrame, fields: list[list[tuple[str, str]]]) -> DataFrame:
+    """Turn a one-row aggregate into rows (bounded by the column count).
+
+    ``fields`` holds one list of ``(name, sql expression)`` per output row.
+    The expression is built as SQL text: one parse instead of a remote call
+    per column operation.
+    """
+    structs = ", ".join("named_struct(" + ", ".join(f"{text(n)}, {e}" for n, e in row) + ")" for row in fields)
+    return one_row.select(F.expr(f"inline(array({structs}))"))
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -30,19 +37,17 @@ def shape(df: DataFrame) -> DataFrame:
 def schema_info(df: DataFrame) -> DataFrame:
     """Position, name, Spark SQL type name and non-null count per column."""
     fields = df.schema.fields
-    counts = df.agg(*[F.count(F.col(f.name)).alias(f"_c{i}") for i, f in enumerate(fields)])
-    return _rows_of(
-        counts,
+    counts = df.selectExpr(*[f"count({ident(f.name)}) AS _c{i}" for i, f in enumerate(fields)])
+    rows = [
         [
-            F.struct(
-                F.lit(i + 1).cast("int").alias("position"),
-                F.lit(f.name).alias("column"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col(f"_c{i}").alias("non_null"),
-            )
-            for i, f in enumerate(fields)
-        ],
-    ).orderBy("position")
+            ("position", f"CAST({i + 1} AS INT)"),
+            ("column", text(f.name)),
+            ("data_type", text(f.dataType.simpleString())),
+            ("non_null", f"_c{i}"),
+        ]
+        for i, f in enumerate(fields)
+    ]
+    return _rows_of(counts, rows).orderBy("position")
 
 
 def missing_counts(
@@ -54,14 +59,10 @@ def missing_counts(
     missing first, ties by position.
     """
     cols = list(cols or df.columns)
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)])
+    counts = df.selectExpr(*[f"count_if({ident(c)} IS NULL) AS _m{i}" for i, c in enumerate(cols)])
     name, missing = names
     rows = _rows_of(
-        counts,
-        [
-            F.struct(F.lit(i).alias("_pos"), F.lit(c).alias(name), F.col(f"_m{i}").cast("bigint").alias(missing))
-            for i, c in enumerate(cols)
-        ],
+        counts, [[("_pos", str(i)), (name, text(c)), (missing, f"CAST(_m{i} AS BIGINT)")] for i, c in enumerate(cols)]
     )
     if order == "desc":
         rows = rows.orderBy(F.col(missing).desc(), "_pos")
@@ -76,38 +77,37 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Long table of simple per-column statistics over non-null values.
 
     Columns: ``_pos, column, count, missing, mean, std_samp, std_pop, min, max``
-    (all statistics double; NULL for a column without values).
+    (all statistics double; NULL for a column without values).  One pass:
+    a single wide aggregate whose one-row result is reshaped.
     """
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = f"CAST({ident(c)} AS DOUBLE)"
         aggs += [
-            F.count(x).alias(f"_n{i}"),
-            F.count_if(x.isNull()).alias(f"_m{i}"),
-            F.avg(x).alias(f"_a{i}"),
-            F.stddev_samp(x).alias(f"_s{i}"),
-            F.stddev_pop(x).alias(f"_p{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
+            f"count({x}) AS _n{i}",
+            f"count_if({x} IS NULL) AS _m{i}",
+            f"avg({x}) AS _a{i}",
+            f"stddev_samp({x}) AS _s{i}",
+            f"stddev_pop({x}) AS _p{i}",
+            f"min({x}) AS _lo{i}",
+            f"max({x}) AS _hi{i}",
         ]
-    one = df.agg(*aggs)
-    return _rows_of(
-        one,
+    one = df.selectExpr(*aggs)
+    rows = [
         [
-            F.struct(
-                F.lit(i).alias("_pos"),
-                F.lit(c).alias("column"),
-                F.col(f"_n{i}").alias("count"),
-                F.col(f"_m{i}").cast("bigint").alias("missing"),
-                F.col(f"_a{i}").alias("mean"),
-                F.col(f"_s{i}").alias("std_samp"),
-                F.col(f"_p{i}").alias("std_pop"),
-                F.col(f"_lo{i}").alias("min"),
-                F.col(f"_hi{i}").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ],
-    )
+            ("_pos", str(i)),
+            ("column", text(c)),
+            ("count", f"_n{i}"),
+            ("missing", f"CAST(_m{i} AS BIGINT)"),
+            ("mean", f"_a{i}"),
+            ("std_samp", f"_s{i}"),
+            ("std_pop", f"_p{i}"),
+            ("min", f"_lo{i}"),
+            ("max", f"_hi{i}"),
+        ]
+        for i, c in enumerate(cols)
+    ]
+    return _rows_of(one, rows)
 
 
 def _stats_with_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:

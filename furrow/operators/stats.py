@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.expressions import finite_or_null, pearson
+from furrow.functions.expressions import finite_or_null, ident, pearson
 
 # Upper 2.5% points of Student's t distribution for 1..30 degrees of freedom.
 T975_TABLE = [
@@ -54,10 +54,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], complete: bool = Fals
     """Pearson correlation for every ordered pair of ``cols``, diagonal included.
 
     ``complete=False`` drops missing values per pair (pandas); ``complete=True``
-    keeps only rows where every column is present (R ``use="complete.obs"``
-    semantics with NA rows removed).  Non-finite values count as missing.
-    Columns: ``col_x, col_y, r, n``; r is NULL for a constant column or fewer
-    than two rows.
+    keeps only rows where every column is present (R ``complete.obs``).
+    Non-finite values count as missing.  Columns: ``col_x, col_y, r, n``; r is
+    NULL for a constant column or fewer than two rows.
+
+    Each row is turned into one ``(i, j, x, y)`` row per unordered pair and
+    the co-moments are aggregated per pair.  The generator feeds the partial
+    aggregate inside one code-generated stage, so only ``k (k + 1) / 2``
+    partial rows per partition cross the shuffle, and the plan stays small
+    however many columns there are.
     """
     cols = list(cols)
     src = df.select(*[finite_or_null(c).alias(c) for c in cols])
@@ -66,32 +71,36 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], complete: bool = Fals
         for c in cols:
             cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
         src = src.where(cond)
-    idx = {c: i for i, c in enumerate(cols)}
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a), F.col(b)
-            aggs += [
-                F.regr_count(y, x).alias(f"_n_{i}_{j}"),
-                F.regr_sxx(y, x).alias(f"_sxx_{i}_{j}"),
-                F.regr_syy(y, x).alias(f"_syy_{i}_{j}"),
-                F.regr_sxy(y, x).alias(f"_sxy_{i}_{j}"),
-            ]
-    one = src.agg(*aggs)
-    structs = []
-    for a in cols:
-        for b in cols:
-            i, j = sorted((idx[a], idx[b]))
-            n = F.col(f"_n_{i}_{j}")
-            if i == j:
-                r = F.when((n >= 2) & (F.col(f"_sxx_{i}_{j}") > 0), F.lit(1.0))
-            else:
-                r = pearson(F.col(f"_sxy_{i}_{j}"), F.col(f"_sxx_{i}_{j}"), F.col(f"_syy_{i}_{j}"), n)
-            structs.append(
-                F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), r.cast("double").alias("r"), n.alias("n"))
-            )
-    return one.select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    cells = ", ".join(
+        f"named_struct('i', {i}, 'j', {j}, 'x', {ident(cols[i])}, 'y', {ident(cols[j])})" for i, j in pairs
+    )
+    long = src.select(F.expr(f"inline(array({cells}))")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    k = len(cols)
+    ordered = [(a, b, min(a, b), max(a, b)) for a in range(k) for b in range(k)]
+    spine = df.sparkSession.createDataFrame(ordered, "a int, b int, i int, j int")
+    # Both sides are bounded by the number of columns (k * k and k (k + 1) / 2 rows).
+    m = spine.join(F.broadcast(moments), ["i", "j"], "left")
+    r = F.when(F.col("i") == F.col("j"), F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.lit(1.0))).otherwise(
+        pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n"))
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return (
+        m.coalesce(1)
+        .sortWithinPartitions("a", "b")
+        .select(
+            F.element_at(names, F.col("a") + 1).alias("col_x"),
+            F.element_at(names, F.col("b") + 1).alias("col_y"),
+            r.cast("double").alias("r"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        )
+    )
 
 
 def _fit_moments(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
