@@ -235,7 +235,7 @@ def eda_summary(data: DataFrame) -> DataFrame:
             "rows", "columns", "unique_crops", "unique_states", "unique_seasons", "first_year", "last_year", "year_range"
         ).alias("dataset")
     )
-    ys = six_number_summary(data).where(F.col("variable") == "yield").select(
+    ys = profile.six_number_summary(data, ["yield"]).select(
         F.struct("min", "q1", "median", "mean", "q3", "max", "missing").alias("yield_summary")
     )
     corr = _nested(target_correlations(data), "yield_correlations", ["rank"])
@@ -258,8 +258,17 @@ def eda_summary(data: DataFrame) -> DataFrame:
     )
 
 
-def key_findings(data: DataFrame) -> DataFrame:
-    """Rows; mean, min and max yield (half to even, 2 places); best season, state and crop."""
+def key_findings(
+    data: DataFrame,
+    seasons: DataFrame | None = None,
+    states: DataFrame | None = None,
+    crops: DataFrame | None = None,
+) -> DataFrame:
+    """Rows; mean, min and max yield (half to even, 2 places); best season, state and crop.
+
+    ``seasons``, ``states`` and ``crops`` may pass in already computed
+    seasonal and top-10 tables, which are then reused.
+    """
     y = F.col("yield")
     overall = data.agg(
         F.count(F.lit(1)).alias("total_records"),
@@ -267,11 +276,16 @@ def key_findings(data: DataFrame) -> DataFrame:
         F.bround(F.min(y), 2).alias("min_yield"),
         F.bround(F.max(y), 2).alias("max_yield"),
     )
-    season = seasonal_summary(data).limit(1).select(F.col("season").alias("top_season"))
-    state = top_states_detailed(data, k=1).select(F.col("state").alias("top_state"))
-    crop = top_crops_detailed(data, k=1).select(F.col("crop").alias("top_crop"))
+    seasons = seasons if seasons is not None else seasonal_summary(data)
+    states = states if states is not None else top_states_detailed(data, k=1)
+    crops = crops if crops is not None else top_crops_detailed(data, k=1)
+    best = [
+        seasons.orderBy(*_by_mean("season")).limit(1).select(F.col("season").alias("top_season")),
+        states.orderBy(*_by_mean("state")).limit(1).select(F.col("state").alias("top_state")),
+        crops.orderBy(*_by_mean("crop")).limit(1).select(F.col("crop").alias("top_crop")),
+    ]
     one = data.sparkSession.range(1)
-    for part in (season, state, crop):
+    for part in best:
         # Each part is at most one row; a left join keeps NULL when nothing qualifies.
         one = one.join(F.broadcast(part), F.lit(True), "left")
     return overall.crossJoin(one.drop("id"))
@@ -284,27 +298,39 @@ def eda_job(raw: DataFrame, out_dir: str) -> DataFrame:
     ``top_states``, ``top_crops``.  Chart tables (Parquet): the yield and
     log-yield histograms, top crops and states by mean yield, yield box plot
     by season, the yearly trend, the correlation heat map and the three
-    scatter plots with their fitted bands.
+    scatter plots with their fitted lines and bands.  The three reports are
+    small reduced tables; they are kept in memory for the job so that the key
+    findings reuse them instead of recomputing.
     """
     data = crop_data(raw)
-    write_csv(seasonal_summary(data), os.path.join(out_dir, "reports", "seasonal_summary"), single_file=True)
-    write_csv(top_states_detailed(data), os.path.join(out_dir, "reports", "top_states"), single_file=True)
-    write_csv(top_crops_detailed(data), os.path.join(out_dir, "reports", "top_crops"), single_file=True)
-    chart_tables = {
-        "yield_histogram": yield_histogram(data),
-        "log_yield_histogram": log_yield_histogram(data),
-        "top_crops_by_yield": top_crops_by_yield(data),
-        "top_states_by_yield": top_states_by_yield(data),
-        "yield_box_by_season": box_stats_by_season(data),
-        "yearly_trend": yearly_trend(data),
-        "correlation_heatmap": corr_complete(data),
-        "scatter_density": scatter_density(data),
-        "linear_fit_band": linear_fit_band(data),
-        "linear_fits": linear_fits(data),
+    reports = {
+        "seasonal_summary": seasonal_summary(data).persist(),
+        "top_states": top_states_detailed(data).persist(),
+        "top_crops": top_crops_detailed(data).persist(),
     }
-    for name, table in chart_tables.items():
-        table.write.mode("overwrite").parquet(os.path.join(out_dir, "charts", name))
-    return key_findings(data)
+    try:
+        for name, table in reports.items():
+            write_csv(table, os.path.join(out_dir, "reports", name), single_file=True)
+        chart_tables = {
+            "yield_histogram": yield_histogram(data),
+            "log_yield_histogram": log_yield_histogram(data),
+            "top_crops_by_yield": top_crops_by_yield(data),
+            "top_states_by_yield": top_states_by_yield(data),
+            "yield_box_by_season": box_stats_by_season(data),
+            "yearly_trend": yearly_trend(data),
+            "correlation_heatmap": corr_complete(data),
+            "scatter_density": scatter_density(data),
+            "linear_fits": linear_fits(data),
+            "linear_fit_band": linear_fit_band(data),
+        }
+        for name, table in chart_tables.items():
+            table.write.mode("overwrite").parquet(os.path.join(out_dir, "charts", name))
+        findings = key_findings(data, reports["seasonal_summary"], reports["top_states"], reports["top_crops"])
+        findings.write.mode("overwrite").parquet(os.path.join(out_dir, "key_findings"))
+    finally:
+        for table in reports.values():
+            table.unpersist()
+    return data.sparkSession.read.parquet(os.path.join(out_dir, "key_findings"))
 
 
 # (spark, tables_dir) entry points
