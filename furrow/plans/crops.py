@@ -535,3 +535,58 @@ def crop_export_flagged(spark: SparkSession, tables_dir: str, out_dir: str | Non
     result = export_flagged(read_raw(spark, tables_dir))
     write_csv(result, out_dir or run_dir(spark, "crop_export_flagged"))
     return result
+
+
+# Further checks
+
+
+def yield_recompute_check(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per trimmed crop: how often the stored yield disagrees with production / area.
+
+    Over rows with area > 0 and production and yield present: ``checked``
+    rows, ``mismatched`` rows where ``|yield - production / area|`` exceeds
+    ``tolerance`` times ``max(1, production / area)``, and the largest
+    absolute difference.  Crops counted in other units (nuts rather than
+    tonnes) or rows with unit errors stand out; most mismatched first.
+    """
+    ratio = F.col("production").cast("double") / F.col("area").cast("double")
+    diff = F.abs(F.col("yield").cast("double") - ratio)
+    rows = raw.where((F.col("area") > 0) & F.col("production").isNotNull() & F.col("yield").isNotNull()).select(
+        trim_spaces("crop").alias("crop"), diff.alias("_d"), ratio.alias("_r")
+    )
+    bad = F.col("_d") > F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col("_r")))
+    return (
+        rows.groupBy("crop")
+        .agg(
+            F.count(F.lit(1)).alias("checked"),
+            F.count_if(bad).cast("bigint").alias("mismatched"),
+            F.max("_d").alias("max_abs_diff"),
+        )
+        .orderBy(F.col("mismatched").desc(), F.col("crop").asc_nulls_last())
+    )
+
+
+def flag_summary_by_crop(raw: DataFrame) -> DataFrame:
+    """Per trimmed crop: rows per quality flag and the flagged share (percent, 2 places), most flagged first."""
+    c = clean_crop_yield(raw).select("crop", "data_quality_flag")
+    f = F.col("data_quality_flag")
+    g = c.groupBy("crop").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(f == "clean").cast("bigint").alias("clean_rows"),
+        F.count_if(f == "outlier").cast("bigint").alias("outlier_rows"),
+        F.count_if(f == "zero_yield").cast("bigint").alias("zero_yield_rows"),
+        F.count_if(f == "extreme_value").cast("bigint").alias("extreme_rows"),
+    )
+    flagged = F.col("records") - F.col("clean_rows")
+    share = F.round(flagged.cast("decimal(20,0)") * 100 / F.col("records").cast("decimal(20,0)"), 2).cast("double")
+    return g.withColumn("flagged_percent", share).orderBy(
+        F.col("flagged_percent").desc(), F.col("records").desc(), F.col("crop").asc_nulls_last()
+    )
+
+
+def crop_yield_recompute_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yield_recompute_check(read_raw(spark, tables_dir))
+
+
+def crop_flag_summary_by_crop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flag_summary_by_crop(read_raw(spark, tables_dir))

@@ -234,3 +234,13 @@ def menu_pair_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def menu_nutrition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nutrition_job(read_menu(spark, tables_dir))
+
+
+def category_box_stats(menu_df: DataFrame, value: str = "calories") -> DataFrame:
+    """Box-plot statistics of ``value`` per non-null menu category (grouped fences, distributed quartiles)."""
+    src = menu_df.where(F.col("category").isNotNull())
+    return charts.box_stats(src, [value], by=["category"]).drop("column").orderBy("category")
+
+
+def menu_category_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_box_stats(read_menu(spark, tables_dir))

@@ -72,6 +72,9 @@ QUERY_SQL = {
     "menu_box_fliers": "menu_box_fliers",
     "menu_calories_fat_density": "menu_calories_fat_density",
     "menu_corr_pairwise": "menu_corr_pairwise",
+    "crop_yield_recompute_check": "yield_recompute_check",
+    "crop_flag_summary_by_crop": "flag_summary_by_crop",
+    "menu_category_box_stats": "menu_category_box_stats",
 }
 
 
