@@ -75,6 +75,8 @@ QUERY_SQL = {
     "crop_yield_recompute_check": "yield_recompute_check",
     "crop_flag_summary_by_crop": "flag_summary_by_crop",
     "menu_category_box_stats": "menu_category_box_stats",
+    "crop_feed_quarantine": "feed_quarantine",
+    "crop_feed_delivery_summary": "feed_delivery_summary",
 }
 
 

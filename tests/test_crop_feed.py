@@ -92,3 +92,15 @@ def test_delivery_summary(spark):
     assert (a.data_lines, a.accepted, a.rejected, a.header_ok) == (17, 5, 12, True)
     assert s["returns/2000/B_1.csv"].header_ok is False
     assert s["returns/2000/C_1.csv"].header_ok is False and s["returns/2000/C_1.csv"].accepted == 1
+
+
+def test_loaded_rows_match_reference_sql(spark, sf001, scratch_dir):
+    from furrow.plans.compare import diff_rows, duckdb_rows
+    from furrow.plans.reference_sql import load
+
+    lines = crop_feed.read_feed(spark, sf001)
+    loaded = crop_feed.feed_load_job(lines, os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "q"))
+    cols, expected = duckdb_rows(load("feed_accepted_rows"), sf001)
+    got = [tuple(r) for r in loaded.select(*cols).collect()]
+    assert diff_rows(got, expected) == []
+    assert loaded.select("id").distinct().count() == loaded.count()
