@@ -77,6 +77,11 @@ QUERY_SQL = {
     "menu_category_box_stats": "menu_category_box_stats",
     "crop_feed_quarantine": "feed_quarantine",
     "crop_feed_delivery_summary": "feed_delivery_summary",
+    "crop_linear_fit_band": "crop_linear_fit_band",
+    "menu_pair_grid": "menu_pair_grid",
+    "menu_nutrition_job": "menu_nutrition_job",
+    "menu_schema_info": "menu_schema_info",
+    "menu_normalize_headers": "menu_normalize_headers",
 }
 
 
