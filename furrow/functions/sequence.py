@@ -55,3 +55,28 @@ def with_sequence(
     return out.withColumn(name, (base + F.col("_off") + F.col("_local")).cast("bigint")).drop(
         "_pid", "_local", "_o_pid", "_off"
     )
+
+
+def with_prefix_offsets(df: DataFrame, order: str, size: str, name: str = "offset", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over all rows before this one in ``order`` (unique keys).
+
+    Meant for a reduced table (one row per file, say).  Rows are
+    range-partitioned on ``order`` and checkpointed; each partition sums its
+    own rows with a window inside the partition, and the totals of earlier
+    partitions (one row per partition) are added.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id()))
+    before = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(size).over(before), F.lit(0)))
+    totals = ranged.groupBy("_pid").agg(F.sum(size).alias("_total"))
+    offsets = totals.select(
+        F.col("_pid").alias("_o_pid"),
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    # One row per partition: bounded by the partition count.
+    out = local.join(F.broadcast(offsets), local["_pid"] == offsets["_o_pid"], "inner")
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_pid", "_local", "_o_pid", "_off")

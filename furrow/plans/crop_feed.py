@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.sequence import with_sequence
+from furrow.functions.sequence import with_prefix_offsets
 from furrow.session import run_dir
 from furrow.sources.delivered_csv import Field, parse_lines, strip_line
 from furrow.sources.tables import read_table
@@ -82,16 +82,34 @@ def typed_rows(accepted: DataFrame, id_col: Column, loaded_at: Column) -> DataFr
     )
 
 
+def line_ids(accepted: DataFrame, base: Column | int = 0) -> DataFrame:
+    """Add ``_id``: unique ids increasing in ``(file_name, line_no)`` order.
+
+    Each file gets a block of ids as long as its largest line number; a
+    line's id is its file's block start plus its line number.  Only the
+    one-row-per-file table of block starts is numbered (prefix sums over
+    range partitions), so no step gathers the lines of a file -- however
+    large -- in one task, and the lines themselves are never materialised.
+    """
+    spans = accepted.groupBy("file_name").agg(F.max("line_no").alias("_span"))
+    starts = with_prefix_offsets(spans, "file_name", "_span", "_start").select(
+        F.col("file_name").alias("_f"), "_start"
+    )
+    b = base if isinstance(base, Column) else F.lit(int(base))
+    joined = accepted.join(starts, accepted["file_name"] == starts["_f"], "inner")
+    return joined.withColumn("_id", b + F.col("_start") + F.col("line_no")).drop("_f", "_start")
+
+
 def feed_load_job(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Parse, validate and load delivered lines; replace the raw crop table and the quarantine.
 
-    Accepted lines get dense ids ``1..N`` in ``(file_name, line_no)`` order
-    (numbered per range partition, never in one task) and the load time.
-    Returns the stored raw crop table.
+    Accepted lines get unique ids increasing in ``(file_name, line_no)``
+    order (see ``line_ids``) and the load time.  Returns the stored raw crop
+    table.
     """
     parsed = classify(first_deliveries(lines))
-    accepted = with_sequence(accepted_lines(parsed), ["file_name", "line_no"], "_seq")
-    loaded = typed_rows(accepted, F.col("_seq"), F.current_timestamp())
+    accepted = line_ids(accepted_lines(parsed))
+    loaded = typed_rows(accepted, F.col("_id"), F.current_timestamp())
     loaded.write.mode("overwrite").parquet(target)
     rejected_lines(parsed).write.mode("overwrite").parquet(quarantine)
     return lines.sparkSession.read.parquet(target).select(*LOADED_COLUMNS)

@@ -19,13 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from furrow.functions.sequence import with_sequence
-from furrow.plans.crop_feed import FEED_TABLE, LOADED_COLUMNS, QUARANTINE_COLUMNS, classify, rejected_lines, typed_rows, accepted_lines
+from furrow.plans.crop_feed import (
+    FEED_TABLE,
+    LOADED_COLUMNS,
+    QUARANTINE_COLUMNS,
+    accepted_lines,
+    classify,
+    line_ids,
+    rejected_lines,
+    typed_rows,
+)
 from furrow.plans.crops import RAW_SCHEMA, RAW_TABLE, clean_crop_yield
 from furrow.session import run_dir
 
 BATCH_COLUMN = "batch_id"
-# Ids of loaded lines: the micro-batch id in the high bits, a dense number within the batch below.
+# Ids of loaded lines: the micro-batch id in the high bits, the line's id within the batch below.
 BATCH_ID_SHIFT = 40
 
 FEED_SCHEMA = StructType(
@@ -98,17 +106,16 @@ def start_feed_stream(
     de-duplication keeps every key ever seen in the state store (RocksDB by
     default, so the state can outgrow memory), whether the line comes back
     in a later delivery, as a stored repeat or after a restart.  Ids are
-    unique across all batches: ``batch_id << 40`` plus a dense number in
-    ``(file_name, line_no)`` order within the batch.
+    unique across all batches: ``batch_id << 40`` plus the batch's own
+    line id (file block start plus line number).
     """
     if state_store == "rocksdb":
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = classify(batch)
-        numbered = with_sequence(accepted_lines(parsed), ["file_name", "line_no"], "_seq", start=0)
-        base = F.lit(int(batch_id) << BATCH_ID_SHIFT)
-        loaded = typed_rows(numbered, base + F.col("_seq") + 1, F.current_timestamp())
+        numbered = line_ids(accepted_lines(parsed), F.lit(int(batch_id) << BATCH_ID_SHIFT))
+        loaded = typed_rows(numbered, F.col("_id"), F.current_timestamp())
         loaded.write.mode("overwrite").parquet(_batch_path(target, batch_id))
         rejected_lines(parsed).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
 

@@ -77,8 +77,9 @@ def test_load_and_quarantine_split_the_data_lines(spark, scratch_dir):
     loaded = crop_feed.feed_load_job(lines, os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "q"))
     keys = sorted((r.file_name, r.line_no) for r in loaded.collect())
     assert keys == sorted([(FILE, n) for n, _, e in LINES if e is None] + [("returns/2000/B_1.csv", 2), ("returns/2000/C_1.csv", 2)])
-    ids = [r.id for r in loaded.collect()]
-    assert sorted(ids) == list(range(1, len(ids) + 1))
+    ordered = sorted((r.file_name, r.line_no, r.id) for r in loaded.collect())
+    ids = [i for _, _, i in ordered]
+    assert len(set(ids)) == len(ids) and ids == sorted(ids) and ids[0] > 0
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "q"))
     rejected = {r.line_no: r.reason for r in quarantine.collect()}
     assert rejected == {n: e for n, _, e in LINES if e not in (None, "header", "blank")}

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from furrow.functions.quantiles import exact_quantiles
-from furrow.functions.sequence import with_sequence
+from furrow.functions.sequence import with_prefix_offsets, with_sequence
 from furrow.operators import stats
 
 PROBS = {"p0": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "p9": 0.9, "p1": 1.0}
@@ -112,3 +112,13 @@ def test_t_quantile_series_beyond_the_table(spark):
     expected = {1: 12.706204736, 30: 2.042272456, 31: 2.039513446, 100: 1.983971519, 1000: 1.962339081}
     for k, v in expected.items():
         assert abs(got[k] - v) < 1e-7
+
+
+def test_prefix_offsets_match_cumulative_sums(spark):
+    rows = [(f"f{i:04d}", (i * 7) % 13 + 1) for i in range(500)]
+    df = spark.createDataFrame(rows, "name string, size long")
+    got = {r.name: r.offset for r in with_prefix_offsets(df, "name", "size", num_partitions=6).collect()}
+    total = 0
+    for name, size in sorted(rows):
+        assert got[name] == total
+        total += size
