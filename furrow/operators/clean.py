@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
 
 from furrow.functions.expressions import trim_spaces
 
@@ -111,3 +111,43 @@ def log_transform(df: DataFrame, value: str, name: str | None = None) -> DataFra
     """Natural log of ``value + 1``; NULL at or below -1."""
     v = F.col(value).cast("double")
     return df.withColumn(name or f"log_{value}", F.when(v > -1, F.log1p(v)))
+
+
+def _conform(c: Column, target: DataType) -> Column:
+    """Cast to ``target``; NULL where the value does not fit.  Fractions round half up into integers."""
+    if isinstance(target, IntegralType):
+        return F.round(c.try_cast("decimal(38,10)"), 0).try_cast(target)
+    return c.try_cast(target)
+
+
+def apply_schema(
+    df: DataFrame,
+    schema: StructType,
+    max_lengths: Mapping[str, int] | None = None,
+    allowed: Mapping[str, Sequence[str]] | None = None,
+    violations: str = "schema_violations",
+) -> DataFrame:
+    """Conform rows to a declared schema and record what did not fit.
+
+    Every declared column is cast (a missing column becomes NULL); a value
+    that cannot be cast becomes NULL.  ``max_lengths`` declares character
+    limits (a cast to a string type enforces none) and ``allowed`` the
+    permitted labels of a column.  ``violations`` lists, per row, the rules
+    broken: ``<column>:not_castable``, ``<column>:too_long`` and
+    ``<column>:not_allowed``.
+    """
+    max_lengths = dict(max_lengths or {})
+    allowed = {k: list(v) for k, v in (allowed or {}).items()}
+    present = set(df.columns)
+    out, problems = [], []
+    for f in schema.fields:
+        src = F.col(f.name) if f.name in present else F.lit(None)
+        conformed = _conform(src, f.dataType)
+        out.append(conformed.alias(f.name))
+        problems.append(F.when(src.isNotNull() & conformed.isNull(), F.lit(f"{f.name}:not_castable")))
+        if f.name in max_lengths:
+            problems.append(F.when(F.char_length(conformed) > max_lengths[f.name], F.lit(f"{f.name}:too_long")))
+        if f.name in allowed:
+            ok = conformed.isin(*allowed[f.name])
+            problems.append(F.when(conformed.isNotNull() & ~ok, F.lit(f"{f.name}:not_allowed")))
+    return df.select(*out, F.filter(F.array(*problems), lambda x: x.isNotNull()).alias(violations))

@@ -22,6 +22,20 @@ def group_means(df: DataFrame, by: str, cols: Sequence[str], drop_null_keys: boo
     return src.groupBy(by).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
 
 
+def group_mean_ranked(df: DataFrame, by: str, value: str, name: str | None = None) -> DataFrame:
+    """Mean of ``value`` per non-null ``by`` value, ranked lowest first (NULL means last, ties by key).
+
+    The rank is numbered over range partitions (no single-task window), so
+    any number of groups is fine.
+    """
+    from furrow.functions.sequence import with_sequence
+
+    mean = name or f"avg_{value}"
+    means = group_means(df, by, [value]).withColumnRenamed(value, mean)
+    ranked = with_sequence(means, [F.col(mean).asc_nulls_last(), F.col(by).asc()], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), by, mean).orderBy("rank")
+
+
 def top_groups(
     df: DataFrame,
     by: str,

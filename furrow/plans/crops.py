@@ -25,6 +25,8 @@ from pyspark.sql.types import (
 from furrow.functions.expressions import trim_spaces
 from furrow.operators.clean import FLAG_ORDER, flag_note, flag_position, quality_flag
 from furrow.operators.outliers import iqr_fences, outside
+from furrow.operators.quality import duplicate_keys as generic_duplicate_keys
+from furrow.operators.quality import label_length_audit, rule_counts, value_counts, value_distribution
 from furrow.session import run_dir
 from furrow.sources.tables import read_table, write_csv
 
@@ -118,31 +120,22 @@ def quality_overview(raw: DataFrame) -> DataFrame:
 
 def season_length_audit(raw: DataFrame) -> DataFrame:
     """Each stored season with its UTF-8 byte length and frequency; exposes padding."""
-    return (
-        raw.groupBy("season")
-        .agg(F.count(F.lit(1)).alias("frequency"))
-        .select(
-            _label("Season Name Issues"),
-            "season",
-            F.octet_length("season").cast("int").alias("length"),
-            "frequency",
-        )
-        .orderBy(F.col("season").asc_nulls_first())
-    )
+    return label_length_audit(raw, "season").select(_label("Season Name Issues"), "season", "length", "frequency")
 
 
 def yield_distribution(raw: DataFrame) -> DataFrame:
     """Count, extremes, mean, population deviation, zeros and values above 1000 of raw yield."""
-    y = F.col("yield")
-    return raw.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.min(y).alias("min_yield"),
-        F.max(y).alias("max_yield"),
-        F.avg(y).cast("double").alias("avg_yield"),
-        F.stddev_pop(y).alias("std_dev_yield"),
-        F.count_if(y == 0).cast("bigint").alias("zero_yield_count"),
-        F.count_if(y > EXTREME_YIELD).cast("bigint").alias("extreme_high_yield_count"),
-    ).select(_label("Yield Distribution"), "*")
+    d = value_distribution(raw, "yield", EXTREME_YIELD)
+    return d.select(
+        _label("Yield Distribution"),
+        "total_records",
+        F.col("min").alias("min_yield"),
+        F.col("max").alias("max_yield"),
+        F.col("avg").alias("avg_yield"),
+        F.col("std_dev").alias("std_dev_yield"),
+        F.col("zero_count").alias("zero_yield_count"),
+        F.col("above_count").alias("extreme_high_yield_count"),
+    )
 
 
 def iqr_bounds_report(raw: DataFrame, k: float = 1.5) -> DataFrame:
@@ -218,12 +211,8 @@ def clean_statistics(raw: DataFrame) -> DataFrame:
 
 def season_counts(raw: DataFrame) -> DataFrame:
     """Rows per trimmed season over every flag; padded variants merge."""
-    return (
-        raw.select(trim_spaces("season").alias("season"))
-        .groupBy("season")
-        .agg(F.count(F.lit(1)).alias("frequency"))
-        .select(_label("Season Standardization"), "season", "frequency")
-        .orderBy(F.col("season").asc_nulls_first())
+    return value_counts(raw, trim_spaces("season"), "season").select(
+        _label("Season Standardization"), "season", "frequency"
     )
 
 
@@ -304,24 +293,18 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     c = raw.select(
         trim_spaces("crop").alias("crop"), "crop_year", trim_spaces("season").alias("season"), trim_spaces("state").alias("state")
     )
-    return (
-        c.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("duplicate_count"))
-        .where(F.col("duplicate_count") > 1)
-        .select(_label("Duplicate Check"), *keys, "duplicate_count")
-        .orderBy(F.col("duplicate_count").desc(), *[F.col(k).asc_nulls_first() for k in keys])
-    )
+    return generic_duplicate_keys(c, keys).select(_label("Duplicate Check"), *keys, "duplicate_count")
 
 
 def consistency_checks(raw: DataFrame) -> DataFrame:
     """Rows where area, production and yield contradict each other."""
     a, p, y = F.col("area"), F.col("production"), F.col("yield")
-    return raw.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if((a > 0) & (p == 0)).cast("bigint").alias("zero_production_with_area"),
-        F.count_if((a == 0) & (p > 0)).cast("bigint").alias("production_without_area"),
-        F.count_if((a > 0) & (p > 0) & (y == 0)).cast("bigint").alias("zero_yield_with_production"),
-    ).select(_label("Area-Production Consistency"), "*")
+    rules = {
+        "zero_production_with_area": (a > 0) & (p == 0),
+        "production_without_area": (a == 0) & (p > 0),
+        "zero_yield_with_production": (a > 0) & (p > 0) & (y == 0),
+    }
+    return rule_counts(raw, rules).select(_label("Area-Production Consistency"), "*")
 
 
 def year_coverage(raw: DataFrame) -> DataFrame:

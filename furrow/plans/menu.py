@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.expressions import signed_ratio
-from furrow.functions.sequence import with_sequence
 from furrow.operators import charts, outliers, profile, stats, summarize
 from furrow.operators.clean import columns_of_kind, header_mapping, normalize_headers
 from furrow.sources.tables import read_table
@@ -35,7 +34,7 @@ def numeric_columns(menu: DataFrame) -> list[str]:
     return columns_of_kind(menu, "numeric", exclude=[ORDER])
 
 
-def with_ratios(menu: DataFrame, on_zero: str = "inf") -> DataFrame:
+def nutrient_ratios(menu: DataFrame, on_zero: str = "inf") -> DataFrame:
     """Add ``protein_per_100cal = protein / calories * 100`` and ``fat_protein_ratio = total_fat / protein``."""
     return menu.withColumns(
         {
@@ -73,9 +72,7 @@ def category_means(menu: DataFrame) -> DataFrame:
 
 def category_sugar_ranked(menu: DataFrame) -> DataFrame:
     """Mean sugars per category, lowest first; the rank is numbered without a single-task window."""
-    means = summarize.group_means(menu, "category", ["sugars"]).withColumnRenamed("sugars", "avg_sugars")
-    ranked = with_sequence(means, [F.col("avg_sugars").asc_nulls_last(), F.col("category").asc()], "rank")
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "category", "avg_sugars").orderBy("rank")
+    return summarize.group_mean_ranked(menu, "category", "sugars", "avg_sugars")
 
 
 def _ranked_top(top: DataFrame, order) -> DataFrame:
@@ -84,7 +81,7 @@ def _ranked_top(top: DataFrame, order) -> DataFrame:
 
 
 def top_protein_density(menu: DataFrame, n: int = 5) -> DataFrame:
-    r = with_ratios(menu).select(ORDER, "item", "protein_per_100cal")
+    r = nutrient_ratios(menu).select(ORDER, "item", "protein_per_100cal")
     top = summarize.nlargest(r, "protein_per_100cal", ORDER, n)
     order = [F.col("protein_per_100cal").desc(), F.col(ORDER)]
     return _ranked_top(top, order).select("rank", ORDER, "item", "protein_per_100cal").orderBy("rank")
@@ -108,7 +105,7 @@ def zscore_outliers(menu: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def corr_pairwise(menu: DataFrame) -> DataFrame:
     cols = numeric_columns(menu) + RATIOS
-    return stats.correlation_matrix(with_ratios(menu), cols, complete=False).select("col_x", "col_y", "n", "r")
+    return stats.correlation_matrix(nutrient_ratios(menu), cols, complete=False).select("col_x", "col_y", "n", "r")
 
 
 def histograms(menu: DataFrame, bins: int = 30) -> DataFrame:
@@ -140,7 +137,7 @@ def nutrition_job(menu: DataFrame, threshold: float = 3.0) -> DataFrame:
     ``threshold`` population deviations from its mean.
     """
     m = normalize_headers(menu)
-    base = with_ratios(m)
+    base = nutrient_ratios(m)
     marked = profile.mark_duplicates(base, ORDER, [c for c in m.columns if c != ORDER])
     scored = outliers.zscores(marked, NUTRIENTS, prefix="_z_")
     flag = outliers.any_beyond([f"_z_{c}" for c in NUTRIENTS], threshold)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -60,11 +61,14 @@ def read_csv(
     schema: StructType | None = None,
     null_value: str = "NA",
     trim: bool = False,
+    order_col: str | None = None,
 ) -> DataFrame:
     """Read a headed CSV; types are inferred unless ``schema`` is given.
 
     ``trim=True`` strips white space around fields the way some CSV readers
-    do; by default fields keep their padding.
+    do; by default fields keep their padding.  ``order_col`` adds a column
+    whose ascending order is the order of the rows in the files: the file
+    path, the start of the file split and the row's position in its split.
     """
     r = spark.read.options(
         header="true",
@@ -74,4 +78,35 @@ def read_csv(
         ignoreTrailingWhiteSpace=str(trim).lower(),
     )
     r = r.schema(schema) if schema is not None else r.option("inferSchema", "true")
-    return r.csv(path)
+    df = r.csv(path)
+    if order_col:
+        df = df.withColumn(
+            order_col,
+            F.struct(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("row"),
+            ),
+        )
+    return df
+
+
+def add_audit_columns(
+    df: DataFrame,
+    order_by: list,
+    now=None,
+    id_col: str = "id",
+    time_col: str = "created_at",
+    start: int = 1,
+) -> DataFrame:
+    """Add a surrogate key ``1..N`` in ``order_by`` order and a load time.
+
+    The key is numbered over range partitions (no single-task window);
+    ``now`` fixes the load time (a ``datetime``), otherwise the current
+    timestamp is used.
+    """
+    from furrow.functions.sequence import with_sequence
+
+    numbered = with_sequence(df, order_by, id_col, start)
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    return numbered.withColumn(time_col, stamp)

@@ -110,9 +110,9 @@ def test_constant_column_gives_null_score_and_correlation(spark):
 
 def test_ratios_with_zero_divisor(spark):
     df = spark.createDataFrame([(5, 0, 1.0), (0, 0, 0.0), (5, 50, 2.0), (None, 10, 1.0)], "protein long, calories long, total_fat double")
-    got = [r.protein_per_100cal for r in menu.with_ratios(df).collect()]
+    got = [r.protein_per_100cal for r in menu.nutrient_ratios(df).collect()]
     assert got[0] == math.inf and got[1] is None and approx(got[2], 10.0) and got[3] is None
-    nulls = [r.protein_per_100cal for r in menu.with_ratios(df, on_zero="null").collect()]
+    nulls = [r.protein_per_100cal for r in menu.nutrient_ratios(df, on_zero="null").collect()]
     assert nulls[0] is None
 
 
@@ -200,3 +200,27 @@ def test_empty_frame(spark):
     assert crop_eda.yield_histogram(data).count() == 0
     assert crop_eda.key_findings(data).first().top_state is None
     assert summarize.grouped_summary(data, "season", "yield").count() == 0
+
+
+def test_apply_schema_casts_and_reports(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    df = spark.createDataFrame([("1.7", "Rice", "Kharif"), ("x", "y" * 101, "Monsoon"), (None, None, None)], "production string, crop string, season string")
+    schema = StructType([StructField("crop", StringType()), StructField("season", StringType()), StructField("production", LongType()), StructField("area", StringType())])
+    out = clean.apply_schema(df, schema, {"crop": 100}, {"season": ["Kharif", "Rabi"]}).collect()
+    assert out[0].production == 2 and out[0].schema_violations == []
+    assert out[1].production is None
+    assert sorted(out[1].schema_violations) == ["crop:too_long", "production:not_castable", "season:not_allowed"]
+    assert out[2].schema_violations == [] and out[2].area is None
+
+
+def test_audit_columns_and_file_order(spark, scratch_dir):
+    from furrow.sources.tables import add_audit_columns
+
+    df = spark.createDataFrame([(c,) for c in "dcba"], "v string")
+    path = write_csv(df.coalesce(1), os.path.join(scratch_dir, "in"))
+    back = read_csv(spark, path, order_col="row_order")
+    assert [r.v for r in back.orderBy("row_order").collect()] == list("dcba")
+    audited = add_audit_columns(back, ["row_order"], now=T0).orderBy("id").collect()
+    assert [(r.id, r.v) for r in audited] == [(1, "d"), (2, "c"), (3, "b"), (4, "a")]
+    assert audited[0].created_at == T0
