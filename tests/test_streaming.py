@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from furrow.plans import crop_feed, crops
@@ -63,18 +64,19 @@ def test_clean_stream_resumes_and_replays_without_repeats(spark, scratch_dir):
     assert expected.exceptAll(got.drop("created_at")).count() == 0
 
 
-def test_feed_stream_loads_each_line_once(spark, scratch_dir):
+@pytest.mark.parametrize("store", [None, "rocksdb"])
+def test_feed_stream_loads_each_line_once(spark, scratch_dir, store):
     rows = feed_rows()
     src, out, q, cp = (os.path.join(scratch_dir, p) for p in ("src", "out", "q", "cp"))
     names = ["file_name", "line_no", "line", "received_at"]
     half = len(rows) // 2
     land(pa.Table.from_pylist([dict(zip(names, r)) for r in rows[:half]], schema=FEED_ARROW), src, "a.parquet")
-    incremental.start_feed_stream(spark, src, out, q, cp, state_store=None).awaitTermination()
+    incremental.start_feed_stream(spark, src, out, q, cp, state_store=store).awaitTermination()
     land(pa.Table.from_pylist([dict(zip(names, r)) for r in rows[half:]], schema=FEED_ARROW), src, "b.parquet")
     land(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=FEED_ARROW), src, "c.parquet")  # everything again
-    incremental.start_feed_stream(spark, src, out, q, cp, max_files_per_trigger=1, state_store=None).awaitTermination()
+    incremental.start_feed_stream(spark, src, out, q, cp, max_files_per_trigger=1, state_store=store).awaitTermination()
     drop_last_commit(cp)
-    incremental.start_feed_stream(spark, src, out, q, cp, state_store=None).awaitTermination()
+    incremental.start_feed_stream(spark, src, out, q, cp, state_store=store).awaitTermination()
     got = incremental.read_batches(spark, out)
     batch = crop_feed.feed_load_job(
         spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp"),
