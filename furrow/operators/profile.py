@@ -247,8 +247,3 @@ def tail_rows(df: DataFrame, order: Sequence[Column], reverse: Sequence[Column],
     ``reverse`` is ``order`` with every direction and NULL placement flipped.
     """
     return df.orderBy(*reverse).limit(n).orderBy(*order)
-
-
-def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based rank over a small, already reduced frame (at most a few thousand rows)."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

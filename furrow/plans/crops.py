@@ -322,11 +322,13 @@ def year_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
-def year_coverage_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def year_coverage_approx(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Year coverage with HyperLogLog distinct counts, for very large inputs.
 
     Each estimate is capped by the year's row count and is 0 only when no
-    label is present.
+    label is present.  ``rsd=0.02`` keeps a 10% error five standard errors
+    away; halving it quadruples the sketch (about 1,600 words per group and
+    column at 0.01) and made the aggregate several times slower.
     """
     g = (
         raw.select("crop_year", trim_spaces("state").alias("state"), trim_spaces("crop").alias("crop"))

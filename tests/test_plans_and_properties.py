@@ -1,5 +1,7 @@
 """Plan shape (no Python in any query, filters at the scan) and whole-table properties."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,37 @@ def test_key_findings_agree_with_the_reports(spark, sf001):
     assert k.top_state == crop_eda.top_states_detailed(data).first().state
     assert k.top_crop == crop_eda.top_crops_detailed(data).first().crop
     assert k.total_records == data.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_year_coverage_stays_within_ten_percent(spark, data_root, folder):
+    raw = crops.read_raw(spark, f"{data_root}/{folder}")
+    exact = {r.crop_year: r for r in crops.year_coverage(raw).collect()}
+    approx_rows = crops.year_coverage_approx(raw).collect()
+    assert sorted(exact, key=lambda y: (y is not None, y)) == [r.crop_year for r in approx_rows]
+    for r in approx_rows:
+        e = exact[r.crop_year]
+        assert r.records == e.records
+        for c in ["states_covered", "crops_covered"]:
+            assert (r[c] == 0) == (e[c] == 0)
+            assert r[c] <= r.records
+            assert abs(r[c] - e[c]) <= round(0.1 * e[c])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quartiles_are_observed_values_of_nearby_rank(spark, data_root, folder):
+    raw = crops.read_raw(spark, f"{data_root}/{folder}")
+    values = {}
+    for r in crops.clean_rows(raw).select("crop", F.col("yield").cast("double").alias("y")).collect():
+        if r.y is not None:
+            values.setdefault(r.crop, []).append(r.y)
+    got = crops.yield_quantiles_approx(raw).collect()
+    assert sorted(values, key=lambda c: (c is None, c)) == sorted((r.crop for r in got), key=lambda c: (c is None, c))
+    for r in got:
+        ys = sorted(values[r.crop])
+        n = len(ys)
+        assert r.n == n and r.q1 <= r.median <= r.q3
+        for p, q in [(0.25, r.q1), (0.5, r.median), (0.75, r.q3)]:
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, y in enumerate(ys) if y == q]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
