@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,12 +107,20 @@ def feed_load_job(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     Accepted lines get unique ids increasing in ``(file_name, line_no)``
     order (see ``line_ids``) and the load time.  Returns the stored raw crop
     table.
+
+    The first-delivery shuffle and the parse run once: the parsed lines are
+    persisted for the three readers (id blocks, accepted rows, quarantine)
+    and released after the writes.  Blocks lost with an executor are
+    recomputed from the lines.
     """
-    parsed = classify(first_deliveries(lines))
-    accepted = line_ids(accepted_lines(parsed))
-    loaded = typed_rows(accepted, F.col("_id"), F.current_timestamp())
-    loaded.write.mode("overwrite").parquet(target)
-    rejected_lines(parsed).write.mode("overwrite").parquet(quarantine)
+    parsed = classify(first_deliveries(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = line_ids(accepted_lines(parsed))
+        loaded = typed_rows(accepted, F.col("_id"), F.current_timestamp())
+        loaded.write.mode("overwrite").parquet(target)
+        rejected_lines(parsed).write.mode("overwrite").parquet(quarantine)
+    finally:
+        parsed.unpersist()
     return lines.sparkSession.read.parquet(target).select(*LOADED_COLUMNS)
 
 

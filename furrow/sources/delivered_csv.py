@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 # One CSV field: a quoted field with doubled inner quotes, or an unquoted run without comma or quote.
-FIELD_PATTERN = '"(?:[^"]|"")*"|[^,"]*'
+# Written as runs of plain characters with possessive quantifiers, so the matcher loops instead of
+# recursing once per character (a long quoted field would otherwise overflow the task's stack).
+# Giving up a doubled quote never helps: a closing quote must be followed by a comma or the end.
+FIELD_PATTERN = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*$"
 # Applied to ',' + line: every match starts at a separator, so no match is empty.
 SPLIT_PATTERN = f",({FIELD_PATTERN})"

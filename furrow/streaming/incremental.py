@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -113,11 +114,16 @@ def start_feed_stream(
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify(batch)
-        numbered = line_ids(accepted_lines(parsed), F.lit(int(batch_id) << BATCH_ID_SHIFT))
-        loaded = typed_rows(numbered, F.col("_id"), F.current_timestamp())
-        loaded.write.mode("overwrite").parquet(_batch_path(target, batch_id))
-        rejected_lines(parsed).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+        # The batch is read three times (id blocks, accepted rows, quarantine); persisting the
+        # parsed lines runs the de-duplication and the parse once per batch.
+        parsed = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            numbered = line_ids(accepted_lines(parsed), F.lit(int(batch_id) << BATCH_ID_SHIFT))
+            loaded = typed_rows(numbered, F.col("_id"), F.current_timestamp())
+            loaded.write.mode("overwrite").parquet(_batch_path(target, batch_id))
+            rejected_lines(parsed).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+        finally:
+            parsed.unpersist()
 
     stream = _source(spark, FEED_SCHEMA, source_dir, file_glob, max_files_per_trigger)
     first_seen = stream.dropDuplicates(["file_name", "line_no"])

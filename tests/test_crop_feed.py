@@ -105,3 +105,21 @@ def test_loaded_rows_match_reference_sql(spark, sf001, scratch_dir):
     got = [tuple(r) for r in loaded.select(*cols).collect()]
     assert diff_rows(got, expected) == []
     assert loaded.select("id").distinct().count() == loaded.count()
+
+
+def test_very_long_quoted_fields_are_checked_without_failing(spark):
+    # Made-up lines: a 300,000-character quoted crop (too long, but well formed), a quoted
+    # crop of doubled quotes, and a quoted field left open at the end of the line.
+    long_crop = '"' + "ab" * 150_000 + '"'
+    quotes = '"' + '""' * 40 + '"'
+    rows = [
+        (FILE, 1, HEADER, T1),
+        (FILE, 2, long_crop + ",2000,Kharif,A,1,2,3,4,5,6", T1),
+        (FILE, 3, quotes + ",2000,Kharif,A,1,2,3,4,5,6", T1),
+        (FILE, 4, "Rice,2000,Kharif,A,1,2,3,4,5," + '"' + "7" * 100_000, T1),
+    ]
+    parsed = crop_feed.classify(crop_feed.first_deliveries(feed_df(spark, rows)))
+    got = {r.line_no: (r.reason, r.crop) for r in parsed.where("kind = 'data'").collect()}
+    assert got[2] == ("too_long", "ab" * 150_000)
+    assert got[3] == (None, '"' * 40)
+    assert got[4][0] == "field_count"
