@@ -56,24 +56,34 @@ def top_groups(
     return ordered.limit(k) if k is not None else ordered
 
 
-def grouped_summary(df: DataFrame, by: str, value: str) -> DataFrame:
-    """Per ``by`` group: rows, and mean, median, sample sd, min and max of non-null ``value``.
+def grouped_summary(df: DataFrame, by: str | Sequence[str], value: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """Per group of ``by``: rows, and mean, median, sample sd, min and max of non-null ``value``.
 
-    Columns: ``by, count, avg, median, sd, min, max``.  The median comes from
-    the distributed exact-quantile helper, so a hot group is not gathered in
-    one task.
+    Columns: ``by..., count, avg, median, sd, min, max``, then the ``extra``
+    aggregates (named by their aliases).  The median comes from the
+    distributed exact-quantile helper, so a hot group is not gathered in one
+    task.  NULL keys form their own group.
     """
+    keys = [by] if isinstance(by, str) else list(by)
     v = F.col(value).cast("double")
-    simple = df.groupBy(by).agg(
+    simple = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(v).alias("avg"),
         F.stddev_samp(v).alias("sd"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
+        *extra,
     )
-    med = exact_quantiles(df, [value], {"median": 0.5}, by=[by]).select(F.col(by).alias("_k"), "median")
-    out = simple.join(med, simple[by].eqNullSafe(med["_k"]), "left")
-    return out.select(by, "count", "avg", "median", "sd", "min", "max")
+    med = exact_quantiles(df, [value], {"median": 0.5}, by=keys).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "median"
+    )
+    cond = None
+    for i, k in enumerate(keys):
+        c = simple[k].eqNullSafe(med[f"_k{i}"])
+        cond = c if cond is None else cond & c
+    out = simple.join(med, cond, "left")
+    extra_names = simple.columns[len(keys) + 5 :]
+    return out.select(*keys, "count", "avg", "median", "sd", "min", "max", *extra_names)
 
 
 def nlargest(df: DataFrame, value: str, order_by: str, n: int = 5) -> DataFrame:

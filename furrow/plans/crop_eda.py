@@ -154,6 +154,26 @@ def yearly_trend(data: DataFrame) -> DataFrame:
     ).orderBy(F.col("crop_year").asc_nulls_first())
 
 
+def state_yearly_trend(data: DataFrame) -> DataFrame:
+    """Per state and crop year: rows, mean and median yield and total production.
+
+    The state-level breakdown of the yearly trend, for following each
+    state's harvests over time.  States sort first (NULL last), then years
+    (NULL first).  ``total_production`` is NULL when no row of the group
+    reports production.
+    """
+    d = data.withColumn("crop_year", F.col("crop_year").cast("int"))
+    s = summarize.grouped_summary(d, ["state", "crop_year"], "yield", [F.sum("production").alias("total_production")])
+    return s.select(
+        "state",
+        "crop_year",
+        F.col("count").alias("records"),
+        F.col("avg").alias("avg_yield"),
+        F.col("median").alias("median_yield"),
+        "total_production",
+    ).orderBy(F.col("state").asc_nulls_last(), F.col("crop_year").asc_nulls_first())
+
+
 def _by_mean(label: str) -> list[Column]:
     return [F.col("avg_yield").desc_nulls_last(), F.col(label).asc_nulls_last()]
 
@@ -424,6 +444,10 @@ def crop_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_trend(_data(spark, tables_dir))
 
 
+def crop_state_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state_yearly_trend(_data(spark, tables_dir))
+
+
 def crop_seasonal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonal_summary(_data(spark, tables_dir))
 

@@ -50,6 +50,7 @@ QUERY_SQL = {
     "crop_detailed_stats": "crop_detailed_stats",
     "crop_cardinality_summary": "crop_cardinality_summary",
     "crop_yearly_trend": "crop_yearly_trend",
+    "crop_state_yearly_trend": "crop_state_yearly_trend",
     "crop_seasonal_summary": "crop_seasonal_summary",
     "crop_top_crops_by_yield": "crop_top_crops_by_yield",
     "crop_top_states_by_yield": "crop_top_states_by_yield",
