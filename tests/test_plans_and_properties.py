@@ -16,6 +16,7 @@ PLAIN_QUERIES = [
     "crop_year_coverage", "crop_trim_effect", "crop_iqr_flag", "crop_corr_complete", "crop_linear_fit_band",
     "crop_scatter_density", "crop_seasonal_summary", "crop_eda_summary", "crop_feed_delivery_summary",
     "menu_describe_strings", "menu_corr_pairwise", "menu_pair_grid", "menu_nutrition_job", "menu_category_sugar_ranked",
+    "crop_state_yearly_trend", "crop_year_coverage_approx", "crop_feed_quarantine",
 ]
 
 
