@@ -39,8 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
     if path:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
-        if path.startswith("file:"):
-            path = path[len("file:"):]
         return path.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
