@@ -180,7 +180,9 @@ class Automaton:
         # Merge states that accept alike and lead to alike states, until nothing splits further.
         group = np.unique(accepts, return_inverse=True)[1].reshape(-1)
         while True:
-            finer = np.unique(np.column_stack([group, group[table]]), axis=0, return_inverse=True)[1].reshape(-1)
+            finer = group
+            for column in table.T:
+                finer = np.unique(finer * (len(table) + 1) + group[column], return_inverse=True)[1].reshape(-1)
             if finer.max() == group.max():
                 break
             group = finer

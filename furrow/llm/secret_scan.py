@@ -54,7 +54,8 @@ Span = tuple[str, int, int]
 
 
 @lru_cache(maxsize=4)
-def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton]]:
+def compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton]]:
+    """One automaton for all rules, which reports matches anywhere, and one for each rule, which measures them."""
     patterns = [(r.pattern, r.ignore_case) for r in rules]
     return Automaton(patterns, anywhere=True), [Automaton([p], anywhere=False) for p in patterns]
 
@@ -72,10 +73,9 @@ def _matches(rule: Rule, automaton: Automaton, data: bytes) -> Iterator[tuple[in
         at = end
 
 
-def scan(texts: pa.Array, rules: Sequence[Rule] = RULES) -> dict[int, list[Span]]:
+def scan(texts: pa.Array, rules: Sequence[Rule] = RULES, automata: tuple | None = None) -> dict[int, list[Span]]:
     """Spans (kind, start, end in characters) of the texts that hold any, by position in ``texts``."""
-    rules = tuple(rules)
-    together, single = _compiled(rules)
+    together, single = automata or compiled(tuple(rules))
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or offsets[-1] == offsets[0]:
@@ -126,11 +126,13 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, key: str =
     Places count characters, the end is exclusive.  A null or empty text has no spans.
     """
 
+    automata = documents.sparkSession.sparkContext.broadcast(compiled(tuple(rules)))
+
     def find(batches):
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             for first, part in text_slices(batch.column(1)):
-                found = scan(part, rules)
+                found = scan(part, rules, automata.value)
                 spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found.get(i, ())] for i in range(len(part))]
                 yield pa.record_batch({key: batch.column(0).slice(first, len(part)), "spans": pa.array(spans, kind)})
 
@@ -141,13 +143,15 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, key: str =
 def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[secret]", text: str = "text") -> DataFrame:
     """The same rows and columns, with credentials in ``text`` replaced by ``mask``; other texts stay as they are."""
 
+    automata = documents.sparkSession.sparkContext.broadcast(compiled(tuple(rules)))
+
     def change(batches):
         for batch in batches:
             at = batch.schema.get_field_index(text)
             column = batch.column(at)
             changed = {}
             for first, part in text_slices(column):
-                changed |= {first + i: masked(part[i].as_py(), s, mask) for i, s in scan(part, rules).items()}
+                changed |= {first + i: masked(part[i].as_py(), s, mask) for i, s in scan(part, rules, automata.value).items()}
             if changed:
                 values = column.to_pylist()
                 for i, value in changed.items():
