@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from furrow.llm.encoder import text_slices
 from furrow.llm.recurrent import Adam, Parameters, gradients, run
@@ -140,7 +141,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, text:
             batch = batch.append_column("lang_pred", pa.array(languages, pa.string()))
             yield batch.append_column("score", pa.array(scores, pa.float64()))
 
-    schema = documents.schema.add("lang_pred", "string").add("score", "double")
+    schema = StructType([*documents.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return documents.mapInArrow(label, schema)
 
 

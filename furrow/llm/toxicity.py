@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from furrow.llm.encoder import text_slices
 from furrow.llm.recurrent import Adam, Parameters, gradients, run, sum_by
@@ -241,7 +242,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, text: str
                 parts.append(shared.value.scores(part) if shared.value else np.zeros(len(part)))
             yield batch.append_column("score", pa.array(np.concatenate(parts)))
 
-    return documents.mapInArrow(score, documents.schema.add("score", "double"))
+    return documents.mapInArrow(score, StructType([*documents.schema, StructField("score", DoubleType())]))
 
 
 def held_out(key: str = "doc_id") -> Column:
