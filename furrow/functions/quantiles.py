@@ -35,9 +35,6 @@ from pyspark.sql import functions as F
 from furrow.session import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# Largest group (non-null values of one column in one group) that ``method="auto"``
-# hands to Spark's ``percentile``, which buffers a whole group in one task.
-SMALL_GROUP_LIMIT = 1_000_000
 
 
 def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), value: str = "v") -> DataFrame:
@@ -46,25 +43,13 @@ def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), value
     return casted.unpivot(list(by), list(columns), "column", value)
 
 
-def _percentile_builtin(long: DataFrame, probs: Mapping[str, float], by: Sequence[str]) -> DataFrame:
-    gk = [*by, "column"]
-    names = list(probs)
-    agg = long.where(F.col("v").isNotNull()).groupBy(*gk).agg(
-        F.count("v").alias("n"),
-        F.percentile(F.col("v"), [float(probs[k]) for k in names]).alias("_qs"),
-    )
-    return agg.select(*gk, "n", *[F.col("_qs")[i].alias(k) for i, k in enumerate(names)])
-
-
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     probs: Mapping[str, float] = QUARTILES,
     by: Sequence[str] = (),
     num_partitions: int | None = None,
-    method: str = "auto",
     long: DataFrame | None = None,
-    small_group_limit: int = SMALL_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of several columns, optionally per group.
 
@@ -72,30 +57,10 @@ def exact_quantiles(
     ``by..., column, n, <name> for name in probs``.  ``n`` counts non-null
     values.  Pass ``long`` (``by..., column, v``) instead of ``df``/``columns``
     when the values are already in long form.
-
-    ``method="percentile"`` uses Spark's built-in aggregate instead; it is
-    only suitable when every group fits comfortably in one task.
-    ``method="auto"`` (the default) first counts the values of the largest
-    group -- one aggregate, a single number back to the driver -- and uses
-    ``percentile`` only when that group holds at most ``small_group_limit``
-    values; otherwise the distributed pipeline.
     """
     by = list(by)
     if long is None:
         long = to_long(df, columns, by)
-    if method == "auto":
-        largest = (
-            long.where(F.col("v").isNotNull())
-            .groupBy(*by, "column")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.max("_n"))
-            .first()[0]
-        )
-        method = "percentile" if (largest or 0) <= small_group_limit else "distributed"
-    if method == "percentile":
-        return _percentile_builtin(long, probs, by)
-    if method != "distributed":
-        raise ValueError(f"unknown method {method!r}")
 
     spark = long.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

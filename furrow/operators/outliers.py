@@ -36,22 +36,26 @@ def iqr_flag(df: DataFrame, value: str, keep: Sequence[str], k: float = 1.5, nam
     """Per-row flag against fences from all non-null values of ``value``; a NULL value gives NULL.
 
     The fences are one row, so joining them is a broadcast of a single row.
+    Without any value there are no fences, and every row keeps a NULL flag.
     """
     fences = iqr_fences(df, value, k=k).select("lower", "upper")
     v = F.col(value).cast("double")
-    joined = df.crossJoin(F.broadcast(fences))
+    joined = df.join(F.broadcast(fences), F.lit(True), "left")
     return joined.select(*keep, v.alias(value), outside(v, F.col("lower"), F.col("upper")).alias(name))
 
 
-def zscores(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataFrame:
+def zscores(df: DataFrame, cols: Sequence[str], prefix: str = "z_", source: DataFrame | None = None) -> DataFrame:
     """Add ``(x - mean) / population std`` per column, both over the column's non-null values.
 
-    ``z`` is NULL where ``x`` is NULL or the deviation is 0.  The means and
-    deviations are one row, broadcast to every partition.
+    ``z`` is NULL where ``x`` is NULL or the column is constant: summing over
+    partitions can leave such a column a tiny deviation, so its extremes decide.
+    The means and deviations are one row, broadcast to every partition; they
+    are taken from ``source`` if ``df`` is that table with more columns.
     """
-    stats = df.agg(
+    extremes = {c: (F.min(F.col(c).cast("double")), F.max(F.col(c).cast("double"))) for c in cols}
+    stats = (df if source is None else source).agg(
         *[F.avg(F.col(c).cast("double")).alias(f"_mu_{c}") for c in cols],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_sd_{c}") for c in cols],
+        *[F.when(lo < hi, F.stddev_pop(F.col(c).cast("double"))).alias(f"_sd_{c}") for c, (lo, hi) in extremes.items()],
     )
     joined = df.crossJoin(F.broadcast(stats))
     zs = {

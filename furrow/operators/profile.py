@@ -196,7 +196,7 @@ def cardinality_summary(df: DataFrame, labels: Sequence[str], range_col: str, na
     """Distinct values per label (NULL counting as one more value) and the range of ``range_col``."""
     names = list(names or [f"unique_{c}" for c in labels])
     aggs = [
-        (F.count_distinct(F.col(c)) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("bigint").alias(n)
+        (F.count_distinct(F.col(c)) + F.coalesce(F.max(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint").alias(n)
         for c, n in zip(labels, names)
     ]
     aggs += [F.min(range_col).cast("int").alias("first_year"), F.max(range_col).cast("int").alias("last_year")]

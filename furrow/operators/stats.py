@@ -78,8 +78,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], complete: bool = Fals
     long = src.select(F.expr(f"inline(array({cells}))")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     moments = long.groupBy("i", "j").agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
+        # A constant side may keep a tiny remainder when partitions are merged; its extremes are exact.
+        F.when(F.min("x") < F.max("x"), F.regr_sxx("y", "x")).otherwise(0.0).alias("sxx"),
+        F.when(F.min("y") < F.max("y"), F.regr_syy("y", "x")).otherwise(0.0).alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
     )
     k = len(cols)
@@ -113,7 +114,7 @@ def _fit_moments(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
             F.regr_count(yy, xx).alias(f"_n{i}"),
             F.regr_avgx(yy, xx).alias(f"_mx{i}"),
             F.regr_avgy(yy, xx).alias(f"_my{i}"),
-            F.regr_sxx(yy, xx).alias(f"_sxx{i}"),
+            F.when(F.min(F.when(both, xx)) < F.max(F.when(both, xx)), F.regr_sxx(yy, xx)).otherwise(0.0).alias(f"_sxx{i}"),
             F.regr_syy(yy, xx).alias(f"_syy{i}"),
             F.regr_sxy(yy, xx).alias(f"_sxy{i}"),
             F.min(F.when(both, xx)).alias(f"_lo{i}"),

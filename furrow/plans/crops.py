@@ -490,17 +490,19 @@ def crop_yield_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFra
 def clean_table_job(raw: DataFrame, target: str) -> DataFrame:
     """Trim and flag every raw row, replace the cleaned table at ``target`` and reconcile it.
 
-    ``created_at`` is the time the cleaned rows are written.  After the
-    write, the stored table's flag counts must add up to the raw row count;
-    otherwise the run fails.
+    ``created_at`` is the time the cleaned rows are written.  The cleaned rows
+    are first written to a folder of this run.  Their flag counts must add up
+    to the raw row count; otherwise the run fails and ``target`` stays as it is.
     """
     cleaned = clean_crop_yield(raw).withColumn("created_at", F.current_timestamp())
-    cleaned.write.mode("overwrite").parquet(target)
-    stored = raw.sparkSession.read.parquet(target)
-    check = clean_reconcile(raw, stored).first()
+    staging = run_dir(raw.sparkSession, "crop_yield_staged")
+    cleaned.write.parquet(staging)
+    staged = raw.sparkSession.read.parquet(staging)
+    check = clean_reconcile(raw, staged).first()
     if not check["balanced"]:
         raise RuntimeError(f"cleaned table does not reconcile with the raw table: {check.asDict()}")
-    return stored
+    staged.write.mode("overwrite").parquet(target)
+    return raw.sparkSession.read.parquet(target)
 
 
 def crop_clean_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

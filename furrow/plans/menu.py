@@ -139,7 +139,7 @@ def nutrition_job(menu: DataFrame, threshold: float = 3.0) -> DataFrame:
     m = normalize_headers(menu)
     base = nutrient_ratios(m)
     marked = profile.mark_duplicates(base, ORDER, [c for c in m.columns if c != ORDER])
-    scored = outliers.zscores(marked, NUTRIENTS, prefix="_z_")
+    scored = outliers.zscores(marked, NUTRIENTS, prefix="_z_", source=base)
     flag = outliers.any_beyond([f"_z_{c}" for c in NUTRIENTS], threshold)
     return scored.withColumn("is_zscore_outlier", flag).select(
         *m.columns, *RATIOS, "is_duplicate", "is_zscore_outlier"

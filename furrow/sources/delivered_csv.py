@@ -27,7 +27,7 @@ BOM = "﻿"
 # recursing once per character (a long quoted field would otherwise overflow the task's stack).
 # Giving up a doubled quote never helps: a closing quote must be followed by a comma or the end.
 FIELD_PATTERN = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*$"
+LINE_PATTERN = f"\\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*\\z"
 # Applied to ',' + line: every match starts at a separator, so no match is empty.
 SPLIT_PATTERN = f",({FIELD_PATTERN})"
 MISSING = "NA"
@@ -65,14 +65,14 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Strip the enclosing quotes of a quoted field and undouble its inner quotes."""
     quoted = field.startswith('"')
-    inner = F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(field.substr(F.lit(2), F.greatest(F.length(field) - 2, F.lit(0))), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
 
 def number_pattern(f: Field) -> str:
     if f.kind in ("int", "bigint"):
-        return "^[+-]?[0-9]+$"
-    return f"^[+-]?(?:[0-9]+(?:\\.[0-9]{{0,{f.scale}}})?|\\.[0-9]{{1,{f.scale}}})$"
+        return "\\A[+-]?[0-9]+\\z"
+    return f"\\A[+-]?(?:[0-9]+(?:\\.[0-9]{{0,{f.scale}}})?|\\.[0-9]{{1,{f.scale}}})\\z"
 
 
 def is_missing(value: Column) -> Column:

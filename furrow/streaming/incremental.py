@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +25,7 @@ from furrow.plans.crop_feed import (
     QUARANTINE_COLUMNS,
     accepted_lines,
     classify,
+    first_deliveries,
     line_ids,
     rejected_lines,
     typed_rows,
@@ -46,9 +46,6 @@ FEED_SCHEMA = StructType(
     ]
 )
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _source(spark: SparkSession, schema: StructType, source_dir: str, file_glob: str, max_files: int | None) -> DataFrame:
     r = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files:
@@ -99,35 +96,39 @@ def start_feed_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    state_store: str | None = "rocksdb",
 ) -> StreamingQuery:
     """Load delivered lines as they arrive: accepted rows to ``target``, rejected lines to ``quarantine``.
 
-    A ``(file_name, line_no)`` is loaded at most once: the streaming
-    de-duplication keeps every key ever seen in the state store (RocksDB by
-    default, so the state can outgrow memory), whether the line comes back
-    in a later delivery, as a stored repeat or after a restart.  Ids are
-    unique across all batches: ``batch_id << 40`` plus the batch's own
-    line id (file block start plus line number).
+    A ``(file_name, line_no)`` is loaded once, from its earliest delivery:
+    within a batch the arrival time decides, and lines that an earlier batch
+    has read are left out.  Those are listed beside ``target``, one folder per
+    batch, and only compared for the files in the batch.  Ids are unique across
+    all batches: ``batch_id << 40`` plus the batch's own line id (file block
+    start plus line number); a batch that needs more ids fails.
     """
-    if state_store == "rocksdb":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    seen = f"{target.rstrip('/')}_lines"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times (id blocks, accepted rows, quarantine); persisting the
-        # parsed lines runs the de-duplication and the parse once per batch.
-        parsed = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            numbered = line_ids(accepted_lines(parsed), F.lit(int(batch_id) << BATCH_ID_SHIFT))
-            loaded = typed_rows(numbered, F.col("_id"), F.current_timestamp())
-            loaded.write.mode("overwrite").parquet(_batch_path(target, batch_id))
-            rejected_lines(parsed).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        finally:
-            parsed.unpersist()
+        lines = first_deliveries(batch)
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(seen).where(F.col(BATCH_COLUMN) < batch_id)
+            earlier = earlier.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+            lines = lines.join(earlier, ["file_name", "line_no"], "left_anti")
+        # The batch is read several times; its lines are parsed once.
+        staging = run_dir(batch.sparkSession, "feed_batch")
+        classify(lines).write.parquet(staging)
+        parsed = batch.sparkSession.read.parquet(staging)
+        first_id = int(batch_id) << BATCH_ID_SHIFT
+        numbered = line_ids(accepted_lines(parsed), F.lit(first_id))
+        fits = F.col("_id") < F.lit(first_id + (1 << BATCH_ID_SHIFT))
+        checked = F.when(fits, F.col("_id")).otherwise(F.raise_error(F.lit("the batch holds too many lines for its ids")).cast("bigint"))
+        loaded = typed_rows(numbered, checked, F.current_timestamp())
+        loaded.write.mode("overwrite").parquet(_batch_path(target, batch_id))
+        rejected_lines(parsed).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+        parsed.select("file_name", "line_no").write.mode("overwrite").parquet(_batch_path(seen, batch_id))
 
     stream = _source(spark, FEED_SCHEMA, source_dir, file_glob, max_files_per_trigger)
-    first_seen = stream.dropDuplicates(["file_name", "line_no"])
-    writer = first_seen.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

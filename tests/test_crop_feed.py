@@ -96,7 +96,7 @@ def test_delivery_summary(spark):
 
 
 def test_loaded_rows_match_reference_sql(spark, sf001, scratch_dir):
-    from furrow.plans.compare import diff_rows, duckdb_rows
+    from compare import diff_rows, duckdb_rows
     from furrow.plans.reference_sql import load
 
     lines = crop_feed.read_feed(spark, sf001)

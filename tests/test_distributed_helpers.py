@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,8 +21,7 @@ def brute_quantile(values, p):
     return v[lo] if lo == hi else (hi - pos) * v[lo] + (pos - lo) * v[hi]
 
 
-@pytest.mark.parametrize("method", ["distributed", "percentile", "auto"])
-def test_quantiles_match_brute_force_with_a_hot_group(spark, method):
+def test_quantiles_match_brute_force_with_a_hot_group(spark):
     rng = random.Random(7)
     rows = []
     for i in range(6000):
@@ -32,7 +30,7 @@ def test_quantiles_match_brute_force_with_a_hot_group(spark, method):
         rows.append((g, v))
     rows.append(("single", 4.0))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in exact_quantiles(df, ["v"], PROBS, by=["g"], num_partitions=7, method=method).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["v"], PROBS, by=["g"], num_partitions=7).collect()}
     for g in {r[0] for r in rows}:
         vals = [v for gg, v in rows if gg == g and v is not None]
         assert got[g].n == len(vals)
@@ -44,7 +42,7 @@ def test_quantiles_match_brute_force_with_a_hot_group(spark, method):
 @given(st.lists(st.one_of(st.none(), st.integers(-3, 3).map(float), st.floats(-1e6, 1e6)), min_size=1, max_size=40))
 def test_quantiles_property(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = exact_quantiles(df, ["v"], PROBS, num_partitions=3, method="distributed").collect()
+    got = exact_quantiles(df, ["v"], PROBS, num_partitions=3).collect()
     vals = [v for v in values if v is not None]
     if not vals:
         assert got == []
@@ -53,11 +51,11 @@ def test_quantiles_property(spark, values):
         assert abs(got[0][name] - brute_quantile(vals, p)) <= 1e-9 * max(1.0, abs(brute_quantile(vals, p)))
 
 
-def test_auto_switches_to_the_distributed_path_for_a_large_group(spark):
+def test_repeated_values_agree_with_the_builtin_percentile(spark):
     df = spark.createDataFrame([(float(i % 17),) for i in range(500)], "v double")
-    small = exact_quantiles(df, ["v"], PROBS, small_group_limit=10).first()
-    big = exact_quantiles(df, ["v"], PROBS, method="percentile").first()
-    assert all(abs(small[k] - big[k]) < 1e-12 for k in PROBS)
+    got = exact_quantiles(df, ["v"], PROBS).first()
+    expected = df.select(*[F.percentile("v", p).alias(k) for k, p in PROBS.items()]).first()
+    assert all(abs(got[k] - expected[k]) < 1e-12 for k in PROBS)
 
 
 def test_sequence_numbers_follow_the_order_without_gaps(spark):

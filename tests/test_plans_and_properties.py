@@ -44,7 +44,7 @@ def test_top_k_is_not_a_global_sort(spark, sf001):
 
 def test_distributed_quantiles_never_use_a_single_partition(spark, sf001):
     data = crops.crop_data(crops.read_raw(spark, sf001))
-    q = exact_quantiles(data, ["yield", "area"], method="distributed")
+    q = exact_quantiles(data, ["yield", "area"])
     plan = executed_plan(q)
     assert "SinglePartition" not in plan and "percentile(" not in plan
 

@@ -5,7 +5,6 @@ import os
 from decimal import Decimal
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
 
 from furrow.plans import crop_feed, crops
@@ -64,19 +63,18 @@ def test_clean_stream_resumes_and_replays_without_repeats(spark, scratch_dir):
     assert expected.exceptAll(got.drop("created_at")).count() == 0
 
 
-@pytest.mark.parametrize("store", [None, "rocksdb"])
-def test_feed_stream_loads_each_line_once(spark, scratch_dir, store):
+def test_feed_stream_loads_each_line_once(spark, scratch_dir):
     rows = feed_rows()
     src, out, q, cp = (os.path.join(scratch_dir, p) for p in ("src", "out", "q", "cp"))
     names = ["file_name", "line_no", "line", "received_at"]
     half = len(rows) // 2
     land(pa.Table.from_pylist([dict(zip(names, r)) for r in rows[:half]], schema=FEED_ARROW), src, "a.parquet")
-    incremental.start_feed_stream(spark, src, out, q, cp, state_store=store).awaitTermination()
+    incremental.start_feed_stream(spark, src, out, q, cp).awaitTermination()
     land(pa.Table.from_pylist([dict(zip(names, r)) for r in rows[half:]], schema=FEED_ARROW), src, "b.parquet")
     land(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=FEED_ARROW), src, "c.parquet")  # everything again
-    incremental.start_feed_stream(spark, src, out, q, cp, max_files_per_trigger=1, state_store=store).awaitTermination()
+    incremental.start_feed_stream(spark, src, out, q, cp, max_files_per_trigger=1).awaitTermination()
     drop_last_commit(cp)
-    incremental.start_feed_stream(spark, src, out, q, cp, state_store=store).awaitTermination()
+    incremental.start_feed_stream(spark, src, out, q, cp).awaitTermination()
     got = incremental.read_batches(spark, out)
     batch = crop_feed.feed_load_job(
         spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp"),
@@ -89,3 +87,16 @@ def test_feed_stream_loads_each_line_once(spark, scratch_dir, store):
     assert batch.select(fixed).exceptAll(got.select(fixed)).count() == 0
     rejected = incremental.read_batches(spark, q)
     assert rejected.count() == rejected.select("file_name", "line_no").distinct().count()
+
+
+def test_feed_stream_keeps_the_earliest_delivery(spark, scratch_dir):
+    src, out, q, cp = (os.path.join(scratch_dir, p) for p in ("src", "out", "q", "cp"))
+    names = ["file_name", "line_no", "line", "received_at"]
+    line = "Rice,2000,Rabi,State,1.00,5,100.00,1.00,1.00,%s"
+    rows = [("f.csv", 2, line % "9", dt.datetime(2023, 1, 1)), ("f.csv", 2, line % "6", dt.datetime(2021, 1, 1))]
+    land(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=FEED_ARROW), src, "a.parquet")
+    incremental.start_feed_stream(spark, src, out, q, cp).awaitTermination()
+    later = [("f.csv", 2, line % "7", dt.datetime(2024, 1, 1))]
+    land(pa.Table.from_pylist([dict(zip(names, r)) for r in later], schema=FEED_ARROW), src, "b.parquet")
+    incremental.start_feed_stream(spark, src, out, q, cp).awaitTermination()
+    assert [float(r["yield"]) for r in incremental.read_batches(spark, out).collect()] == [6.0]
