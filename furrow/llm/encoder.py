@@ -40,7 +40,7 @@ class _Codes(dict):
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file, without added special tokens."""
 
-    def __init__(self, tokenizer_file: str, cached_characters: int = 20_000_000):
+    def __init__(self, tokenizer_file: str, cached_characters: int = 8_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
