@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ class TextEncoder:
         for i in range(0, len(new), 4096):
             part = [e.ids for e in self.tokenizer.encode_batch_fast(new[i : i + 4096], add_special_tokens=False)]
             size = np.fromiter(map(len, part), np.int64, len(part))
-            ids = np.fromiter((x for ids in part for x in ids), np.uint32, int(size.sum()))
+            ids = np.fromiter(chain.from_iterable(part), np.uint32, int(size.sum()))
             if self.used + len(ids) > len(self.flat):
                 self.flat = np.concatenate([self.flat[: self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
             self.flat[self.used : self.used + len(ids)] = ids
@@ -82,7 +83,7 @@ class TextEncoder:
         parts = pc.split_pattern(texts, " ")
         first = parts.offsets.to_numpy()[:-1].astype(np.int64)
         words = parts.flatten().dictionary_encode()
-        known = words.dictionary.to_pylist()
+        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = np.fromiter(map(code, [" " + w for w in known]), np.int64, len(known))[words.indices.to_numpy()]
         first -= first[0] if len(first) else 0
         # Nothing precedes the first piece, so it has no space.
@@ -113,14 +114,6 @@ class TextEncoder:
         ends = np.append(0, np.cumsum(self.length[codes]))
         return self._gather(codes), np.diff(ends[np.append(0, np.cumsum(pieces))])
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """How often each id occurs in ``texts``."""
-        codes, _ = self._codes_of(texts)
-        times = np.bincount(codes, minlength=len(self.length))
-        kept = np.flatnonzero(times)
-        weights = np.repeat(times[kept], self.length[kept]).astype(np.float64)
-        return np.bincount(self._gather(kept), weights, self.vocabulary).astype(np.int64)
-
 
 _ENCODERS: dict[str, TextEncoder] = {}
 
@@ -132,14 +125,18 @@ def encoder(tokenizer_file: str) -> TextEncoder:
     return _ENCODERS[tokenizer_file]
 
 
-def text_slices(texts: pa.Array, size: int = 8_000_000) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of a column of texts, nulls as empty texts, with the row each starts at.
+def slices(column: pa.Array, size: int = 8_000_000) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of a column of texts or bytes, with the row each starts at.
 
-    A slice holds about ``size`` bytes, and one text at least.
+    A slice holds about ``size`` bytes, and one row at least.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // size
-    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    part = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
     for a, b in zip(edges, edges[1:], strict=False):
         if b > a:
-            yield a, texts.slice(a, b - a)
+            yield a, column.slice(a, b - a)
+
+
+def text_slices(texts: pa.Array, size: int = 8_000_000) -> Iterator[tuple[int, pa.Array]]:
+    """:func:`slices` of a column of texts, nulls as empty texts."""
+    return slices(texts.cast(pa.large_string()).fill_null(""), size)

@@ -22,12 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.encoder import encoder, text_slices
-from furrow.llm.storage import new_folder, open_input, open_output, read_table, shuffle_partitions
+from furrow.llm.encoder import encoder, slices, text_slices
+from furrow.llm.storage import new_folder, open_input, open_output, read_table, shuffle_partitions, written
 
 _HEADER = struct.Struct("<4sIQQI")
 _MAGIC = b"IDS1"
@@ -90,25 +91,44 @@ def read_blocks(source, wide: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         yield keys, lengths, unpack_ranks(rest[:control], rest[control:], ids, wide)
 
 
-def id_counts(documents: DataFrame, tokenizer_file: str, end_id: int, text: str = "text") -> np.ndarray:
-    """How often each id occurs in the corpus, one end per document included.
+def encoded(documents: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, ids`` of each document; ``ids`` are little-endian unsigned 32-bit integers, ``end_id`` last."""
+
+    def encode(batches):
+        for batch in batches:
+            for first, texts in text_slices(batch.column(1)):
+                ids, lengths = encoder(tokenizer_file).encode(texts)
+                raw = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4").tobytes()
+                offsets = np.append(0, 4 * np.cumsum(lengths + 1))
+                held = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw)]
+                )
+                yield pa.record_batch({key: batch.column(0).slice(first, len(texts)), "ids": held.cast(pa.binary())})
+
+    return documents.select(F.col(key).cast("long"), text).mapInArrow(encode, f"`{key}` long, ids binary")
+
+
+def _joined_ids(column: pa.Array) -> np.ndarray:
+    """The ids of all rows of a column written by :func:`encoded`, in a row."""
+    return np.frombuffer(b"".join(memoryview(row.as_buffer()) for row in column), "<u4")
+
+
+def id_counts(stored: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each id below ``vocabulary`` occurs in a table of :func:`encoded`.
 
     Tasks send one row per id, so what reaches the driver is bounded by the vocabulary.
     """
 
     def count(batches):
-        total, rows = 0, 0
+        total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            rows += batch.num_rows
-            for _, part in text_slices(batch.column(0)):
-                total = total + encoder(tokenizer_file).count(part)
-        if rows:
-            total = total + np.bincount([end_id], minlength=np.size(total)) * rows
-            used = np.flatnonzero(total)
-            yield pa.record_batch({"id": used, "n": total[used]})
-
-    counted = documents.select(text).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    counts = np.zeros(max(encoder(tokenizer_file).vocabulary, end_id + 1), np.int64)
+            for _, part in slices(batch.column(0)):
+                total += np.bincount(_joined_ids(part), minlength=vocabulary)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"id": used, "n": total[used]})
+
+    counted = stored.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = np.zeros(vocabulary, np.int64)
     for row in counted.toLocalIterator():
         counts[row.id] = row.n
     return counts
@@ -125,12 +145,14 @@ def write_token_files(
 ) -> str:
     """Encode every document, followed by ``end_id``, into files in ascending key order.
 
-    Returns the folder.  A null text counts as empty, a null key stands first;
-    rows that share a key are all kept.  An empty table gives no files.
+    Texts are encoded once: their ids are stored, counted for the ranks, and then
+    sorted by key.  Returns the folder.  A null text counts as empty, a null key
+    stands first; rows that share a key are all kept.  An empty table gives no files.
     """
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "token-ids")
-    counts = id_counts(documents, tokenizer_file, end_id, text)
+    stored = written(encoded(documents, tokenizer_file, end_id, key, text), "ids")
+    counts = id_counts(stored, max(encoder(tokenizer_file).vocabulary, end_id + 1))
     by_rank = np.argsort(-counts, kind="stable").astype(np.uint32)
     with open_output(f"{folder}/ranks.bin") as out:
         out.write(by_rank.tobytes())
@@ -143,18 +165,17 @@ def write_token_files(
         name = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.ids"
         out, documents, tokens = None, 0, 0
         for batch in batches:
-            keys = batch.column(0).cast(pa.int64()).fill_null(_NULL_KEY).to_numpy()
-            for first, texts in text_slices(batch.column(1)):
-                ids, lengths = encoder(tokenizer_file).encode(texts)
-                ids = np.insert(ids, np.cumsum(lengths), end_id)
+            keys = batch.column(0).fill_null(_NULL_KEY).to_numpy()
+            for first, rows in slices(batch.column(1)):
+                lengths = pc.binary_length(rows).to_numpy().astype(np.int64) // 4
                 out = out or open_output(name)
-                write_block(out, keys[first : first + len(texts)], lengths + 1, shared.value[ids], wide)
-                documents, tokens = documents + len(texts), tokens + len(ids)
+                write_block(out, keys[first : first + len(rows)], lengths, shared.value[_joined_ids(rows)], wide)
+                documents, tokens = documents + len(rows), tokens + int(lengths.sum())
         if out:
             out.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "documents": documents, "tokens": tokens}])
 
-    ordered = documents.select(key, text).repartitionByRange(files or shuffle_partitions(spark), key)
+    ordered = stored.repartitionByRange(files or shuffle_partitions(spark), key)
     manifest = ordered.sortWithinPartitions(key).mapInArrow(write, "part long, file string, documents long, tokens long")
     manifest.write.parquet(f"{folder}/manifest")
     return folder
