@@ -91,15 +91,20 @@ def read_blocks(source, wide: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         yield keys, lengths, unpack_ranks(rest[:control], rest[control:], ids, wide)
 
 
-def encoded(documents: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, ids`` of each document; ``ids`` are little-endian unsigned 32-bit integers, ``end_id`` last."""
+def id_type(vocabulary: int) -> np.dtype:
+    """The smallest unsigned integers that hold every id, little-endian."""
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
+
+def encoded(documents: DataFrame, tokenizer_file: str, end_id: int, kind: np.dtype, key: str, text: str) -> DataFrame:
+    """``key, ids`` of each document; ``ids`` are the bytes of integers of type ``kind``, ``end_id`` last."""
 
     def encode(batches):
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
                 ids, lengths = encoder(tokenizer_file).encode(texts)
-                raw = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4").tobytes()
-                offsets = np.append(0, 4 * np.cumsum(lengths + 1))
+                raw = np.insert(ids, np.cumsum(lengths), end_id).astype(kind).tobytes()
+                offsets = np.append(0, kind.itemsize * np.cumsum(lengths + 1))
                 held = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw)]
                 )
@@ -108,12 +113,12 @@ def encoded(documents: DataFrame, tokenizer_file: str, end_id: int, key: str = "
     return documents.select(F.col(key).cast("long"), text).mapInArrow(encode, f"`{key}` long, ids binary")
 
 
-def _joined_ids(column: pa.Array) -> np.ndarray:
+def _joined_ids(column: pa.Array, kind: np.dtype) -> np.ndarray:
     """The ids of all rows of a column written by :func:`encoded`, in a row."""
-    return np.frombuffer(b"".join(memoryview(row.as_buffer()) for row in column), "<u4")
+    return np.frombuffer(b"".join(memoryview(row.as_buffer()) for row in column), kind)
 
 
-def id_counts(stored: DataFrame, vocabulary: int) -> np.ndarray:
+def id_counts(stored: DataFrame, vocabulary: int, kind: np.dtype) -> np.ndarray:
     """How often each id below ``vocabulary`` occurs in a table of :func:`encoded`.
 
     Tasks send one row per id, so what reaches the driver is bounded by the vocabulary.
@@ -123,7 +128,7 @@ def id_counts(stored: DataFrame, vocabulary: int) -> np.ndarray:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for _, part in slices(batch.column(0)):
-                total += np.bincount(_joined_ids(part), minlength=vocabulary)
+                total += np.bincount(_joined_ids(part, kind), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": used, "n": total[used]})
 
@@ -151,8 +156,10 @@ def write_token_files(
     """
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "token-ids")
-    stored = written(encoded(documents, tokenizer_file, end_id, key, text), "ids")
-    counts = id_counts(stored, max(encoder(tokenizer_file).vocabulary, end_id + 1))
+    vocabulary = max(encoder(tokenizer_file).vocabulary, end_id + 1)
+    kind = id_type(vocabulary)
+    stored = written(encoded(documents, tokenizer_file, end_id, kind, key, text), "ids")
+    counts = id_counts(stored, vocabulary, kind)
     by_rank = np.argsort(-counts, kind="stable").astype(np.uint32)
     with open_output(f"{folder}/ranks.bin") as out:
         out.write(by_rank.tobytes())
@@ -167,9 +174,9 @@ def write_token_files(
         for batch in batches:
             keys = batch.column(0).fill_null(_NULL_KEY).to_numpy()
             for first, rows in slices(batch.column(1)):
-                lengths = pc.binary_length(rows).to_numpy().astype(np.int64) // 4
+                lengths = pc.binary_length(rows).to_numpy().astype(np.int64) // kind.itemsize
                 out = out or open_output(name)
-                write_block(out, keys[first : first + len(rows)], lengths, shared.value[_joined_ids(rows)], wide)
+                write_block(out, keys[first : first + len(rows)], lengths, shared.value[_joined_ids(rows, kind)], wide)
                 documents, tokens = documents + len(rows), tokens + int(lengths.sum())
         if out:
             out.close()
