@@ -23,6 +23,8 @@ _WHITE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{20
 # A space that another white-space character or the end of the text follows.
 _LOOSE_SPACE = rf" (?:{_WHITE}|\z)"
 _CUT = re.compile(r"(?= \S)")
+# A space and one word of plain letters.
+_WORD = re.compile(r" [A-Za-z]+").fullmatch
 
 
 class _Codes(dict):
@@ -47,6 +49,10 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        names = map(self.tokenizer.id_to_token, range(self.vocabulary))
+        #: For each id whether it ends a word, if the vocabulary says so.
+        self.closes = np.array([bool(n) and n.endswith(suffix) for n in names]) if suffix else None
         self.cached_characters = cached_characters
         self._forget()
 
@@ -58,21 +64,33 @@ class TextEncoder:
         self.length = np.zeros(0, np.int64)
         self.characters = 0
 
+    def _encode_new(self, new: list[str], together: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some pieces in a row, and the number of ids of each."""
+        encode = self.tokenizer.encode_batch_fast
+        if together:
+            ids = np.array(encode(["".join(new)], add_special_tokens=False)[0].ids, np.uint32)
+            return ids, np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+        part = [e.ids for e in encode(new, add_special_tokens=False)]
+        size = np.fromiter(map(len, part), np.int64, len(part))
+        return np.fromiter(chain.from_iterable(part), np.uint32, int(size.sum())), size
+
     def _learn(self) -> None:
         new, self.codes.new = self.codes.new, []
-        starts, lengths = [], []
-        for i in range(0, len(new), 4096):
-            part = [e.ids for e in self.tokenizer.encode_batch_fast(new[i : i + 4096], add_special_tokens=False)]
-            size = np.fromiter(map(len, part), np.int64, len(part))
-            ids = np.fromiter(chain.from_iterable(part), np.uint32, int(size.sum()))
+        # Pieces of one word each can share a call if the vocabulary marks where words end.
+        single = np.array([self.closes is not None and _WORD(piece) is not None for piece in new])
+        order, words = np.argsort(~single, kind="stable"), int(single.sum())
+        start, length = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        edges = [*range(0, words, 4096), *range(words, len(new), 4096), len(new)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            ids, size = self._encode_new([new[i] for i in order[a:b]], a < words)
             if self.used + len(ids) > len(self.flat):
                 self.flat = np.concatenate([self.flat[: self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
             self.flat[self.used : self.used + len(ids)] = ids
-            starts.append(self.used + np.cumsum(size) - size)
-            lengths.append(size)
+            start[order[a:b]] = self.used + np.cumsum(size) - size
+            length[order[a:b]] = size
             self.used += len(ids)
-        self.start = np.concatenate([self.start, *starts])
-        self.length = np.concatenate([self.length, *lengths])
+        self.start = np.concatenate([self.start, start])
+        self.length = np.concatenate([self.length, length])
         self.characters += sum(map(len, new))
 
     def _codes_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
