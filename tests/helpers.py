@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from furrow.plans import crop_eda, crop_feed, crops, menu
+from furrow.plans import crop_dashboard, crop_eda, crop_feed, crop_labels, crops, menu
 from furrow.streaming import incremental
 
-MODULES = (crops, crop_eda, crop_feed, menu, incremental)
+MODULES = (crops, crop_dashboard, crop_eda, crop_feed, crop_labels, menu, incremental)
 
 
 def query_function(name: str):
