@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from furrow.operators import charts, outliers, profile, stats, summarize
 from furrow.operators.clean import log_transform
 from furrow.plans.crops import DATA_COLUMNS, NUMERIC, crop_data, read_raw
-from furrow.session import run_dir
+from furrow.session import materialize, run_dir
 from furrow.sources.tables import write_csv
 
 PREDICTORS = ["area", "annual_rainfall", "fertilizer"]
@@ -462,14 +462,14 @@ def crop_top_states_by_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crop_top_states_detailed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top-10 states, also written as a CSV report under ``out_dir`` (a new run folder by default)."""
-    result = top_states_detailed(_data(spark, tables_dir))
+    result = materialize(top_states_detailed(_data(spark, tables_dir)))
     write_csv(result, out_dir or run_dir(spark, "top_states"), single_file=True)
     return result
 
 
 def crop_top_crops_detailed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top-10 crops, also written as a CSV report under ``out_dir`` (a new run folder by default)."""
-    result = top_crops_detailed(_data(spark, tables_dir))
+    result = materialize(top_crops_detailed(_data(spark, tables_dir)))
     write_csv(result, out_dir or run_dir(spark, "top_crops"), single_file=True)
     return result
 

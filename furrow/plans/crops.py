@@ -27,7 +27,7 @@ from furrow.operators.clean import FLAG_ORDER, flag_note, flag_position, quality
 from furrow.operators.outliers import iqr_fences, outside
 from furrow.operators.quality import duplicate_keys as generic_duplicate_keys
 from furrow.operators.quality import label_length_audit, rule_counts, value_counts, value_distribution
-from furrow.session import run_dir
+from furrow.session import materialize, run_dir
 from furrow.sources.tables import read_table, write_csv
 
 RAW_TABLE = "crop_yield_raw"
@@ -512,14 +512,14 @@ def crop_clean_table(spark: SparkSession, tables_dir: str, target: str | None =
 
 def crop_export_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean export, also written as a CSV folder (header, padding kept, ``NA`` for NULL)."""
-    result = export_clean(read_raw(spark, tables_dir))
+    result = materialize(export_clean(read_raw(spark, tables_dir)))  # sorted once for both uses
     write_csv(result, out_dir or run_dir(spark, "crop_export_clean"))
     return result
 
 
 def crop_export_flagged(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flagged rows for review, also written as a CSV folder."""
-    result = export_flagged(read_raw(spark, tables_dir))
+    result = materialize(export_flagged(read_raw(spark, tables_dir)))
     write_csv(result, out_dir or run_dir(spark, "crop_export_flagged"))
     return result
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from furrow.functions.expressions import signed_ratio
 from furrow.operators import charts, outliers, profile, stats, summarize
 from furrow.operators.clean import columns_of_kind, header_mapping, normalize_headers
+from furrow.session import run_dir
 from furrow.sources.tables import read_table
 
 MENU_TABLE = "menu_items"
@@ -149,8 +150,12 @@ def nutrition_job(menu: DataFrame, threshold: float = 3.0) -> DataFrame:
 # (spark, tables_dir) entry points
 
 
-def menu_normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalized_headers(read_menu(spark, tables_dir))
+def menu_normalize_headers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the menu with normalised column names; returns which name became which."""
+    menu = read_menu(spark, tables_dir)
+    mapping = normalized_headers(menu)
+    normalize_headers(menu).write.parquet(out_dir or run_dir(spark, "menu_normalized"))
+    return mapping
 
 
 def menu_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,3 +57,13 @@ def test_nutrition_job_against_pandas(spark, sf001):
             flags |= ((x - x.mean()).abs() / sd > 3).fillna(False)
     assert (got["is_zscore_outlier"] == flags).all()
     assert got["is_duplicate"].sum() > 0
+
+
+def test_menu_is_written_with_normalised_headers(spark, tmp_path):
+    source = spark.createDataFrame([(1, 2.5)], "`Row No` long, `Total Fat (% Daily Value)` double")
+    folder = str(tmp_path / "tables")
+    source.write.parquet(f"{folder}/menu_items.parquet")
+    mapping = menu.menu_normalize_headers(spark, folder, str(tmp_path / "out")).orderBy("position")
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.columns == [r.normalised for r in mapping.collect()] == ["row_no", "total_fat__daily_value"]
+    assert [tuple(r) for r in written.collect()] == [(1, 2.5)]
