@@ -32,6 +32,7 @@ SHINGLE, PERCENT = 5, 80
 _BANDS, _ROWS = 72, 6
 _BITS = 4096
 _LEAF = 32
+_FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
@@ -253,6 +254,23 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": names[a], "b": names[b]})
 
 
+def possible_members(documents: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The documents whose key is among ``members``, and a few others: those whose key's hash is shared.
+
+    The hashes are kept as bitmaps of at most 8 MB in all, so they can be sent to
+    every executor, and texts that no join needs are not shuffled.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(_FILTER_BITS)) + 1
+    bitmaps = members.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")
+    )
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    flagged = byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) != 0
+    placed = documents.withColumn("_bucket", F.bitmap_bucket_number(place))
+    return placed.join(F.broadcast(bitmaps), "_bucket").where(flagged).select(documents.columns)
+
+
 def set_links(documents: DataFrame, members: DataFrame, key: str, text: str, block: int = 256) -> DataFrame:
     """Links ``a, b`` between sets of a cluster; ``members`` has a document for each set (``key, set_id, cluster``)."""
 
@@ -265,7 +283,8 @@ def set_links(documents: DataFrame, members: DataFrame, key: str, text: str, blo
     blocks = F.ceil(F.col("sets") / block)
     counted = members.join(members.groupBy("cluster").agg(F.count("*").alias("sets")), "cluster")
     counted = counted.select(key, "set_id", "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("set_id"), blocks).alias("block"))
-    held = documents.select(F.col(key).cast("long").alias(key), text).join(counted, key).select(text, "set_id", "cluster", "blocks", "block")
+    texts = possible_members(documents.select(F.col(key).cast("long").alias(key), text), members, key)
+    held = texts.join(counted, key).select(text, "set_id", "cluster", "blocks", "block")
     held = held.mapInArrow(tokens, "set_id long, cluster long, blocks long, block long, tokens binary")
     paired = held.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     paired = paired.select(

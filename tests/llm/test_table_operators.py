@@ -61,6 +61,14 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_only_possible_members_are_joined(spark):
+    documents = spark.range(-3000, 3000).selectExpr("id as doc_id", "cast(id as string) as text")
+    members = documents.where("doc_id % 100 = 0").select("doc_id")
+    kept = [r.doc_id for r in similar_documents.possible_members(documents, members, "doc_id").collect()]
+    assert set(kept) >= set(range(-3000, 3000, 100)) and len(kept) < 100
+    assert similar_documents.possible_members(documents, members.limit(0), "doc_id").count() == 0
+
+
 def test_blocks_of_a_cluster_meet():
     draw = np.random.default_rng(9)
     base = np.unique(draw.integers(1, 1 << 60, 200).astype(np.uint64))
