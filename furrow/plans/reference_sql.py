@@ -57,6 +57,7 @@ QUERY_SQL = {
     "crop_top_states_detailed": "crop_top_states_detailed",
     "crop_top_crops_detailed": "crop_top_crops_detailed",
     "crop_dashboard_cube": "dashboard_cube",
+    "crop_return_history": "return_history",
     "menu_shape": "menu_shape",
     "menu_missing_counts": "menu_missing_counts",
     "menu_describe_numeric": "menu_describe_numeric",

@@ -31,12 +31,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def csv_writer_options() -> dict[str, str]:
-    """Header, ``NA`` for NULL, and no trimming: padding in labels is data."""
+def csv_writer_options(null_value: str = "NA", empty_value: str = "") -> dict[str, str]:
+    """Header, ``NA`` for NULL unless told otherwise, and no trimming: padding in labels is data."""
     return {
         "header": "true",
-        "nullValue": "NA",
-        "emptyValue": "",
+        "nullValue": null_value,
+        "emptyValue": empty_value,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "escape": '"',
@@ -44,14 +44,14 @@ def csv_writer_options() -> dict[str, str]:
     }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as a CSV folder with a header, no row names and ``NA`` for NULL.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, null_value: str = "NA", empty_value: str = "") -> str:
+    """Write ``df`` as a CSV folder with a header, no row names and ``null_value`` for NULL.
 
     ``single_file=True`` coalesces to one part file; use it only for small
     reports (a few thousand rows), never for a table.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**csv_writer_options()).csv(path)
+    out.write.mode("overwrite").options(**csv_writer_options(null_value, empty_value)).csv(path)
     return path
 
 
