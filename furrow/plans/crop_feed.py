@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.joins import join_lookup
 from furrow.functions.sequence import with_prefix_offsets
 from furrow.session import run_dir
 from furrow.sources.delivered_csv import Field, parse_lines, strip_line
@@ -97,7 +98,7 @@ def line_ids(accepted: DataFrame, base: Column | int = 0) -> DataFrame:
         F.col("file_name").alias("_f"), "_start"
     )
     b = base if isinstance(base, Column) else F.lit(int(base))
-    joined = accepted.join(starts, accepted["file_name"] == starts["_f"], "inner")
+    joined = join_lookup(accepted, starts, F.col("file_name") == F.col("_f"), F.col("line_no"))
     return joined.withColumn("_id", b + F.col("_start") + F.col("line_no")).drop("_f", "_start")
 
 

@@ -1,12 +1,14 @@
 """The distributed helpers agree with brute-force versions on awkward inputs."""
 
 import random
+import re
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from furrow.functions.joins import join_lookup
 from furrow.functions.quantiles import exact_quantiles
 from furrow.functions.sequence import with_prefix_offsets, with_sequence
 from furrow.operators import stats
@@ -120,3 +122,18 @@ def test_prefix_offsets_match_cumulative_sums(spark):
     for name, size in sorted(rows):
         assert got[name] == total
         total += size
+
+
+def test_rows_of_one_key_are_joined_in_several_tasks(spark):
+    rows = spark.range(2000).selectExpr("id", "if(id < 1900, 'hot', null) as name")
+    lookup = spark.createDataFrame([("hot", 1), (None, 2), ("other", 3)], "key string, value int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        on = F.col("name").eqNullSafe(F.col("key"))
+        joined = join_lookup(rows, lookup, on, F.col("id"))
+        assert joined.columns == ["id", "name", "key", "value"]
+        assert sorted((r.id, r.value) for r in joined.collect()) == [(i, 1 if i < 1900 else 2) for i in range(2000)]
+        assert re.search("hashpartitioning.*_salt", joined._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
