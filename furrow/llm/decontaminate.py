@@ -5,6 +5,10 @@ question and its re-parameterised copy share their template.  Windows of templat
 words are joined by hash.  Along each run of matching windows the values behind
 the placeholders are then compared: a real copy replaces every value of the
 question by one value throughout.
+
+Short questions, and those made of little but names and numbers, have too few such
+windows, and scripts without spaces have no words to cut them from.  These questions
+are also looked for as a whole, by the hash of all their words or characters.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ UNITS = (
     "day days week weeks month months year years dollar dollars cent cents euro euros percent degree degrees mph kmh"
 ).split()
 _FILTER_BITS = 24
+_WHOLE = -1  # the place of a question that is looked for as a whole
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
 def _unit_hashes() -> np.ndarray:
@@ -49,6 +56,61 @@ def _capitals(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return accented, folded
 
 
+#: Signs that tell one sum from another; each is a word of its own.
+_SIGNS = np.isin(np.arange(256), np.frombuffer(b"+-*/=<>^%", np.uint8))
+_LATIN_MARKS = [0xA0, 0xA1, 0xAB, 0xB7, 0xBB, 0xBF]  # after 0xC2: a fixed space, ¡ « · » ¿
+_MARKS = ((0x2000, 0x206F), (0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+#: Thai, Lao, Tibetan and Burmese; Khmer; Japanese syllables; Chinese characters, twice; narrow Japanese syllables.
+_SPACELESS = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F))
+
+
+def _within(codes: np.ndarray, ranges: tuple) -> np.ndarray:
+    return np.any([(codes >= a) & (codes <= b) for a, b in ranges], axis=0)
+
+
+class Sequences:
+    """All words of some texts in a row, to name any stretch of them by a hash.
+
+    Punctuation is left out.  Each character of a script without spaces is a word,
+    and so is a number with its decimal and thousands marks.  ``first`` has the first
+    word of each text and the number of words; ``spaceless`` tells which texts hold such a script.
+    """
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = text_bytes(texts)
+        data = _capitals(data)[1]
+        three = np.flatnonzero((data[:-2] & 0xF0) == 0xE0)
+        code = (data[three].astype(np.int32) & 15) << 12 | (data[three + 1].astype(np.int32) & 63) << 6 | data[three + 2] & 63
+        alone = three[_within(code, _SPACELESS)]
+        rare = np.flatnonzero((data[:-1] == 0xF0) & (data[1:] >= 0xA0))  # Chinese characters of four bytes
+        marks = three[_within(code, _MARKS)]
+        latin = np.flatnonzero((data[:-1] == 0xC2) & np.isin(data[1:], _LATIN_MARKS))
+        digit = (data >= 48) & (data <= 57)
+        inner = np.flatnonzero(np.isin(data[1:-1], [44, 46]) & digit[:-2] & digit[2:]) + 1
+        inner = inner[~np.isin(inner, offsets) & ~np.isin(inner + 1, offsets)]
+        signs = np.flatnonzero(_SIGNS[data])
+        data[np.concatenate([marks, marks + 1, marks + 2, latin, latin + 1])] = 32
+        data[inner] = 0x80  # a byte that begins no character stands for the mark within a number
+        cuts = np.concatenate([alone, alone + 3, rare, rare + 4, signs, signs + 1])
+        words = Words(data, offsets, ALPHANUMERIC | _SIGNS, cuts[cuts < len(data)])
+        self.first = words.first
+        own = np.searchsorted(offsets, np.concatenate([alone, rare]), side="right") - 1
+        self.spaceless = np.bincount(own, minlength=len(texts)) > 0
+        powers = np.cumprod(np.full(len(words.hash), _STEP), dtype=np.uint64)
+        self._sums = np.append(np.uint64(0), np.cumsum(words.hash * powers, dtype=np.uint64))
+        self._back = np.cumprod(np.full(len(words.hash), _STEP_BACK), dtype=np.uint64)
+
+    def keys(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """A hash of the ``size`` words from each ``start`` on."""
+        stretch = (self._sums[start + size] - self._sums[start]) * self._back[start]
+        return mixed(stretch + np.asarray(size).astype(np.uint64))
+
+
+def _head(size: int) -> int:
+    """The largest power of two up to ``size``: so many words are looked for first."""
+    return 1 << (int(size).bit_length() - 1)
+
+
 class Templates:
     """Windows of template words over some texts: ``text``, ``place`` in it, ``key``, and ``slots``.
 
@@ -99,8 +161,50 @@ class Templates:
         return self._slots[self._at[chosen][:, None] + np.arange(self._window)]
 
 
+def _whole_questions(benchmark: DataFrame, item: str) -> DataFrame:
+    """The questions to be found as a whole, as rows of :func:`_windows` at place -1, with their ``size`` and ``head``."""
+
+    def name(batches):
+        for batch in batches:
+            for first, part in text_slices(batch.column(1)):
+                words, total = Sequences(part), Templates(part).total
+                size = np.diff(words.first)
+                # A single window may begin with a capital that is a name only within a longer sentence.
+                row = np.flatnonzero((size > 0) & ((total < 2) | words.spaceless))
+                start, size = words.first[row], size[row]
+                head = np.array([_head(s) for s in size], np.int64)
+                yield pa.record_batch({
+                    item: batch.column(0).slice(first, len(part)).take(pa.array(row)), "place": np.full(len(row), _WHOLE),
+                    "total": np.maximum(total[row], 1), "window": words.keys(start, size).view(np.int64),
+                    "slots": pa.array([[]] * len(row), pa.list_(pa.int64())),
+                    "size": size, "head": words.keys(start, head).view(np.int64),
+                })
+
+    schema = f"`{item}` long, place long, total long, window long, slots array<long>, size long, head long"
+    return benchmark.select(F.col(item).cast("long"), "text").mapInArrow(name, schema)
+
+
+def _stretches(texts: pa.Array, flags: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of words that may be a whole question: the text and the key of each, once per text."""
+    words = Sequences(texts)
+    count = np.diff(words.first)
+    text, end = np.repeat(np.arange(len(texts)), count), np.repeat(words.first[1:], count)
+    flagged = lambda start, size: start[flags[(words.keys(start, size) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]]
+    found = [np.zeros((0, 2), np.uint64)]
+    for head in sorted({_head(s) for s in sizes}):
+        begun = flagged(np.flatnonzero(np.arange(len(end)) + head <= end), head)
+        for size in (s for s in sizes if _head(s) == head):
+            start = flagged(begun[begun + size <= end[begun]], size)
+            found.append(np.unique(np.column_stack([text[start].astype(np.uint64), words.keys(start, size)]), axis=0))
+    rows = np.concatenate(found)
+    return rows[:, 0].astype(np.int64), rows[:, 1].copy()
+
+
 def _windows(source: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
-    """One row per window: ``key, place, total, window, slots``; with ``wanted``, only those it may hold."""
+    """One row per window: ``key, place, total, window, slots``; with ``wanted``, only those it may hold.
+
+    Stretches that may be a whole question come as windows without slots.
+    """
 
     def cut(batches):
         for batch in batches:
@@ -108,7 +212,8 @@ def _windows(source: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
                 found = Templates(part)
                 chosen = np.arange(len(found.key))
                 if wanted is not None:
-                    chosen = np.flatnonzero(wanted.value[(found.key >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
+                    flags, sizes = wanted.value
+                    chosen = np.flatnonzero(flags[(found.key >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
                 slots = found.slots(chosen).view(np.int64)
                 row = found.text[chosen]
                 yield pa.record_batch({
@@ -116,13 +221,20 @@ def _windows(source: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
                     "total": found.total[row], "window": found.key[chosen].view(np.int64),
                     "slots": pa.ListArray.from_arrays(np.arange(len(slots) + 1, dtype=np.int32) * WINDOW, slots.reshape(-1)),
                 })
+                if wanted is not None and sizes:
+                    row, keys = _stretches(part, flags, sizes)
+                    yield pa.record_batch({
+                        key: batch.column(0).slice(first, len(part)).take(pa.array(row)), "place": np.full(len(row), _WHOLE),
+                        "total": np.ones(len(row), np.int64), "window": keys.view(np.int64),
+                        "slots": pa.array([[]] * len(row), pa.list_(pa.int64())),
+                    })
 
     schema = f"`{key}` long, place long, total long, window long, slots array<long>"
     return source.select(F.col(key).cast("long"), text).mapInArrow(cut, schema)
 
 
-def _filter(questions: DataFrame):
-    """A table of fixed size that tells for most windows that no question has them."""
+def _filter(questions: DataFrame, whole: DataFrame):
+    """A table of fixed size that tells for most windows that no question has them, and the sizes of whole questions."""
 
     def mark(batches):
         for batch in batches:
@@ -130,9 +242,10 @@ def _filter(questions: DataFrame):
             yield pa.record_batch({"place": places.astype(np.int64)})
 
     flags = np.zeros(1 << _FILTER_BITS, bool)
-    for row in questions.select("window").mapInArrow(mark, "place long").distinct().toLocalIterator():
+    for row in questions.select("window").union(whole.select("head")).mapInArrow(mark, "place long").distinct().toLocalIterator():
         flags[row.place] = True
-    return questions.sparkSession.sparkContext.broadcast(flags)
+    sizes = sorted(row["size"] for row in whole.select("size").distinct().collect())
+    return questions.sparkSession.sparkContext.broadcast((flags, sizes))
 
 
 def benchmark_leaks(
@@ -142,11 +255,14 @@ def benchmark_leaks(
 
     A run of matching windows counts if at least ``consistent`` of its
     replacements agree, and an item is found if ``share`` of its windows match.
-    ``exact`` says that no value was changed.  Null and empty texts hold nothing;
-    an item of fewer than eight words has no window and is never found.
+    ``exact`` says that no value was changed.  Null and empty texts hold nothing.
+    An item with fewer than two windows, or in a script without spaces, is also found
+    wherever all its words stand in a row, however few they are; ``matched`` is then 1.
     """
-    questions = _windows(benchmark, item, "text").withColumnsRenamed({"place": "item_place", "slots": "item_slots", "total": "windows"})
-    passages = _windows(documents, key, "text", _filter(questions)).drop("total")
+    whole = _whole_questions(benchmark, item)
+    questions = _windows(benchmark, item, "text").union(whole.drop("size", "head"))
+    passages = _windows(documents, key, "text", _filter(questions, whole)).drop("total")
+    questions = questions.withColumnsRenamed({"place": "item_place", "slots": "item_slots", "total": "windows"})
     met = passages.join(questions, "window")
     values = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s.item_slots != 0)
     run = met.select(key, item, "windows", "item_place", (F.col("place") - F.col("item_place")).alias("_shift"), values.alias("_values"))
@@ -158,9 +274,10 @@ def benchmark_leaks(
     agree = F.least(different("item_slots"), different("slots")) >= consistent * F.size("_values")
     same = F.forall("_values", lambda s: s.item_slots == s.slots)
     found = runs.where(agree).groupBy(key, item, "windows").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("_places")))).alias("_found"), F.min(same).alias("exact")
+        F.array_distinct(F.flatten(F.collect_list("_places"))).alias("_found"), F.min(same).alias("exact")
     )
-    return found.select(key, item, (F.col("_found") / F.col("windows")).alias("matched"), "exact").where(F.col("matched") >= share)
+    matched = F.when(F.array_contains("_found", F.lit(_WHOLE).cast("long")), 1.0).otherwise(F.size("_found") / F.col("windows"))
+    return found.select(key, item, matched.alias("matched"), "exact").where(F.col("matched") >= share)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:

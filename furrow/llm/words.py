@@ -43,14 +43,17 @@ class Words:
     """The words of some texts: ``start`` and ``size`` in bytes, 64-bit ``hash``, and ``first`` word of each text.
 
     ``first`` has one more entry, the number of words.  Hashes ignore the case of A-Z.
+    A word also ends at each of the places ``cuts``, where the next one begins.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, member: np.ndarray = NOT_WHITE):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, member: np.ndarray = NOT_WHITE, cuts: np.ndarray | None = None):
         inside = member[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         edges = offsets[:-1][np.diff(offsets) > 0]
         begins[edges] = inside[edges]
+        if cuts is not None:
+            begins[cuts] = inside[cuts]
         self.start = np.flatnonzero(begins)
         self.first = np.searchsorted(self.start, offsets)
         if not len(self.start):

@@ -92,6 +92,22 @@ def test_changed_questions_are_found(spark):
     assert {r.doc_id for r in decontaminate.without_leaks(documents, benchmark).collect()} == {3, 4}
 
 
+def test_questions_without_windows_are_found_as_a_whole(spark):
+    # Made-up questions: short, sums, names, title case, and Chinese, Japanese and Thai, which write no spaces.
+    items = [
+        "Who wrote Faust?", "What is 12.5 + 7 - 3?", "Do Anna Berta Carl Dora Emil Fritz Gustav Heinrich Ida Jonas sing?",
+        "The Great Old House Near The Small Green River", "水的沸点是多少度？", "富士山の高さは何メートルですか",
+        "น้ำเดือดที่กี่องศา", "how many legs does a common spider have", "水是什么。 火是什么。 土是什么。 风是什么。 金是什么。 木是什么。 日是什么。 月是什么。 山是什么。",
+    ]
+    rows = [(i, f'They asked, "{text}" and left') for i, text in enumerate(items)]
+    rows += [(10 + i, f"我们昨天问{text}然后走了") for i, text in enumerate(items) if text[0] > "\u2000"]
+    rows += [(30, "Who wrote this? Faust"), (31, "What is 12.5 - 7 + 3?"), (32, "What is 12 5 + 7 - 3"), (33, "水的沸点"), (34, None), (35, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "?!")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.matched, r.exact) for r in decontaminate.benchmark_leaks(documents, benchmark).collect()}
+    assert got == {(i, i % 10): (1.0, True) for i, _ in rows if i < 30}
+
+
 def test_neighbours_have_high_recall(spark):
     draw = np.random.default_rng(10)
     vectors = draw.normal(size=(1500, 24)) + 3 * draw.normal(size=(10, 24))[draw.integers(10, size=1500)]
