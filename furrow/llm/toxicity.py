@@ -4,6 +4,9 @@ A word enters as the mean vector of its character trigrams joined with a vector
 of its own, if it is common in the training texts.  The network reads windows of
 ``window`` words that overlap by half, attention weighs the words of a window, and
 the most toxic window decides for the document, wherever it stands in the text.
+
+A run of letters that goes on for long, as in scripts without spaces, is read as
+several words, so that all of it counts.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from furrow.llm.storage import crc32_remainder, read_table
 from furrow.llm.words import ALPHANUMERIC, Words, text_bytes
 
 _LANES = 2048
+_LONGEST = 40  # bytes of a word, or a few more to end with a whole character
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -30,12 +34,25 @@ def _lowered(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words of letters and digits; one that is too long is cut into several."""
+    words = Words(data, offsets, ALPHANUMERIC)
+    more = np.maximum(words.size - 1, 0) // _LONGEST
+    if not more.any():
+        return words
+    cuts = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    cuts = np.repeat(words.start, more) + cuts * _LONGEST
+    for _ in range(3):
+        cuts -= (data[cuts] & 0xC0) == 0x80
+    return Words(data, offsets, ALPHANUMERIC, cuts)
+
+
 class Vocabulary:
     """The distinct words of some texts: ``hash``, and each one's character trigrams, from ``first`` on."""
 
-    def __init__(self, data: np.ndarray, words: Words, buckets: int, longest: int = 40):
+    def __init__(self, data: np.ndarray, words: Words, buckets: int):
         self.hash, at, self.index = np.unique(words.hash, return_index=True, return_inverse=True)
-        start, size = words.start[at], np.minimum(words.size[at], longest)
+        start, size = words.start[at], words.size[at]
         # Each word between two marks, one after the other; a word of n bytes has n trigrams.
         ends = np.cumsum(size)
         self.first = np.append(0, ends)
@@ -156,7 +173,7 @@ class ToxicityModel:
         """Train on the windows that decide: in each round, the highest-scoring window of each text, besides random ones."""
         draw = np.random.default_rng(seed)
         data, offsets = text_bytes(texts)
-        words = Words(data, offsets, ALPHANUMERIC)
+        words = _words(data, offsets)
         vocabulary, windows = Vocabulary(data, words, self.buckets), Windows(words.first, self.window)
         if not len(windows.text) or len(np.unique(labels)) < 2:
             self.shift, self.scale = float(np.clip(2 * np.mean(labels) - 1, -1, 1)) * 3, 0.0
@@ -197,7 +214,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A probability for each text."""
         data, offsets = text_bytes(texts)
-        words = Words(data, offsets, ALPHANUMERIC)
+        words = _words(data, offsets)
         best = np.full(len(texts), -np.inf)
         if len(words.start):
             vocabulary, windows = Vocabulary(data, words, self.buckets), Windows(words.first, self.window)
@@ -220,7 +237,7 @@ def fit_toxicity(
         return None
     texts = pa.array([r[text] for r in rows], pa.large_string())
     data, offsets = text_bytes(texts)
-    words = Words(data, offsets, ALPHANUMERIC)
+    words = _words(data, offsets)
     of = np.repeat(np.arange(len(rows)), np.diff(words.first))
     pairs = np.unique(np.column_stack([words.hash, of.astype(np.uint64)]), axis=0)
     hashes, count = np.unique(pairs[:, 0], return_counts=True)
