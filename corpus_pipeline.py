@@ -20,8 +20,13 @@ from furrow.llm.storage import read_table, written
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and label the others with it."""
+    """Drop documents without a recognisable language, and label the others with it.
+
+    If no document has a label to learn from, all that hold a letter stay as they are.
+    """
     model = language.fit_languages(documents)
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     named = language.identify_languages(documents, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return named.withColumn("lang", F.col("lang_pred")).select(documents.columns)
 
