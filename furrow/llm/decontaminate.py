@@ -281,8 +281,10 @@ def benchmark_leaks(
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return documents.join(benchmark_leaks(documents, benchmark, key=key).select(key).distinct(), key, "left_anti").select(documents.columns)
+    """The documents that hold no benchmark item; keys may be null or repeated."""
+    named = documents.withColumn("_name", F.xxhash64(key, "text"))
+    leaks = benchmark_leaks(named, benchmark, key="_name").select("_name").distinct()
+    return named.join(leaks, "_name", "left_anti").select(documents.columns)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

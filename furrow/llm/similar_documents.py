@@ -318,9 +318,16 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, one of each group of similar ones: that with the smallest key."""
-    kept = similar_documents(documents, key, text).where(F.col(key) == F.col("component_id")).select(key)
-    return documents.join(kept, key, "left_semi").select(documents.columns)
+    """The documents, one of each group of similar ones: that with the smallest key.
+
+    Keys may be null or repeated: rows are told apart by numbers of their own, which
+    are written first so that every step sees the same ones.
+    """
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = similar_documents(rows, "_row", text).join(rows.select("_row", key), "_row")
+    first = F.min(F.struct(F.col(key).isNull().alias("_unnamed"), F.col(key).alias("_key"), "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").select(documents.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,14 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    one, two, three = ("one text about the sea and the wind", "another text on houses and old trees", "a third on bread and salt")
+    rows = [(None, one), (None, two), (4, two), (3, two), (5, three), (5, three), (5, "the same key but other words"), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in similar_documents.without_near_copies(documents).collect()]
+    assert sorted(got, key=str) == sorted([rows[i] for i in (0, 3, 4, 6, 7)], key=str)
+
+
 def test_only_possible_members_are_joined(spark):
     documents = spark.range(-3000, 3000).selectExpr("id as doc_id", "cast(id as string) as text")
     members = documents.where("doc_id % 100 = 0").select("doc_id")
@@ -108,6 +116,13 @@ def test_questions_without_windows_are_found_as_a_whole(spark):
     assert got == {(i, i % 10): (1.0, True) for i, _ in rows if i < 30}
 
 
+def test_leaks_are_dropped_whatever_their_key(spark):
+    rows = [(None, f"Before it. {ITEM}"), (None, "clean"), (1, f"{ITEM}. After it"), (1, "clean too")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    assert {r.text for r in decontaminate.without_leaks(documents, benchmark).collect()} == {"clean", "clean too"}
+
+
 def test_neighbours_have_high_recall(spark):
     draw = np.random.default_rng(10)
     vectors = draw.normal(size=(1500, 24)) + 3 * draw.normal(size=(10, 24))[draw.integers(10, size=1500)]
