@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,8 +24,11 @@ _WHITE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{20
 # A space that another white-space character or the end of the text follows.
 _LOOSE_SPACE = rf" (?:{_WHITE}|\z)"
 _CUT = re.compile(r"(?= \S)")
-# A space and one word of plain letters.
-_WORD = re.compile(r" [A-Za-z]+").fullmatch
+# A sign after a letter or digit.  The bar is left out: it stands inside the names of special tokens.
+_SIGN = re.compile(r"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{}~])")
+_ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+# One word of plain letters, with or without a space.
+_PLAIN = re.compile(rf" ?[A-Za-z{_ACCENTED}]+").fullmatch
 
 
 class _Codes(dict):
@@ -40,19 +44,16 @@ class _Codes(dict):
         return code
 
 
-class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file, without added special tokens."""
+class CachedEncoder:
+    """Encodes texts piece by piece, each distinct piece once.
 
-    def __init__(self, tokenizer_file: str, cached_characters: int = 8_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    A subclass says how to encode pieces.  Texts are cut before every space,
+    but for those that match ``loose``; :meth:`cut` cuts these.
+    """
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        names = map(self.tokenizer.id_to_token, range(self.vocabulary))
-        #: For each id whether it ends a word, if the vocabulary says so.
-        self.closes = np.array([bool(n) and n.endswith(suffix) for n in names]) if suffix else None
+    loose: str
+
+    def __init__(self, cached_characters: int = 6_000_000):
         self.cached_characters = cached_characters
         self._forget()
 
@@ -63,34 +64,43 @@ class TextEncoder:
         self.start = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.characters = 0
+        #: Ids of parts of pieces, as the bytes of unsigned 32-bit integers.
+        self.parts: dict[str, bytes] = {}
 
-    def _encode_new(self, new: list[str], together: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of some pieces in a row, and the number of ids of each."""
-        encode = self.tokenizer.encode_batch_fast
-        if together:
-            ids = np.array(encode(["".join(new)], add_special_tokens=False)[0].ids, np.uint32)
-            return ids, np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
-        part = [e.ids for e in encode(new, add_special_tokens=False)]
-        size = np.fromiter(map(len, part), np.int64, len(part))
-        return np.fromiter(chain.from_iterable(part), np.uint32, int(size.sum())), size
+    def cut(self, text: str) -> list[str]:
+        """The pieces of a text that matches ``loose``."""
+        raise NotImplementedError
+
+    def opening(self, word: str) -> str:
+        """The piece that a text's first word makes."""
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each piece, as bytes, where it is one plain word; None for the others."""
+        raise NotImplementedError
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts of other pieces, as bytes."""
+        raise NotImplementedError
 
     def _learn(self) -> None:
         new, self.codes.new = self.codes.new, []
-        # Pieces of one word each can share a call if the vocabulary marks where words end.
-        single = np.array([self.closes is not None and _WORD(piece) is not None for piece in new])
-        order, words = np.argsort(~single, kind="stable"), int(single.sum())
-        start, length = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
-        edges = [*range(0, words, 4096), *range(words, len(new), 4096), len(new)]
-        for a, b in zip(edges, edges[1:], strict=False):
-            ids, size = self._encode_new([new[i] for i in order[a:b]], a < words)
+        for a in range(0, len(new), 1 << 16):
+            held = self.encode_words(new[a : a + (1 << 16)])
+            mixed = [i for i, ids in enumerate(held) if ids is None]
+            cut = [_SIGN.split(new[a + i]) for i in mixed]
+            unknown = [part for part in dict.fromkeys(chain.from_iterable(cut)) if part not in self.parts]
+            self.parts.update(zip(unknown, self.encode_parts(unknown), strict=True))
+            for i, row in zip(mixed, cut, strict=True):
+                held[i] = b"".join([self.parts[part] for part in row])
+            size = np.fromiter(map(len, held), np.int64, len(held)) // 4
+            ids = np.frombuffer(b"".join(held), np.uint32)
             if self.used + len(ids) > len(self.flat):
                 self.flat = np.concatenate([self.flat[: self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
             self.flat[self.used : self.used + len(ids)] = ids
-            start[order[a:b]] = self.used + np.cumsum(size) - size
-            length[order[a:b]] = size
+            self.start = np.concatenate([self.start, self.used + np.cumsum(size) - size])
+            self.length = np.concatenate([self.length, size])
             self.used += len(ids)
-        self.start = np.concatenate([self.start, start])
-        self.length = np.concatenate([self.length, length])
         self.characters += sum(map(len, new))
 
     def _codes_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,15 +114,14 @@ class TextEncoder:
         known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = np.fromiter(map(code, [" " + w for w in known]), np.int64, len(known))[words.indices.to_numpy()]
         first -= first[0] if len(first) else 0
-        # Nothing precedes the first piece, so it has no space.
         opening = words.indices.to_numpy()[first]
-        found[first] = np.fromiter((code(known[i]) for i in opening), np.int64, len(opening))
+        found[first] = np.fromiter((code(self.opening(known[i])) for i in opening), np.int64, len(opening))
         counts = np.diff(np.append(first, len(found)))
-        loose = np.flatnonzero(pc.match_substring_regex(texts, _LOOSE_SPACE).to_numpy(zero_copy_only=False))
+        loose = np.flatnonzero(pc.match_substring_regex(texts, self.loose).to_numpy(zero_copy_only=False))
         if len(loose):
             rows = np.split(found, first[1:])
             for i in loose:
-                cut = _CUT.split(texts[int(i)].as_py())
+                cut = self.cut(texts[int(i)].as_py())
                 rows[i] = np.fromiter(map(code, cut), np.int64, len(cut))
                 counts[i] = len(cut)
             found = np.concatenate(rows)
@@ -133,6 +142,63 @@ class TextEncoder:
         return self._gather(codes), np.diff(ends[np.append(0, np.cumsum(pieces))])
 
 
+class TextEncoder(CachedEncoder):
+    """Encodes texts with a ``tokenizers`` file, without added special tokens.
+
+    The tokenizer also cuts between a letter or digit and a sign, so it only
+    sees what stands between such cuts.
+    """
+
+    loose = _LOOSE_SPACE
+
+    def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.model = self.tokenizer.model
+        #: Words end in a mark and are lower case, or begin with a mark in place of the space.
+        self.ends_words = bool(self.model.end_of_word_suffix)
+        bytewise = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {ord(c): bytewise(c)[0][0] for c in _ACCENTED}
+
+    def cut(self, text: str) -> list[str]:
+        return _CUT.split(text)
+
+    def opening(self, word: str) -> str:
+        """Nothing precedes the first piece, so it has no space."""
+        return word
+
+    def encode_words(self, words: list[str]) -> list[bytes | None]:
+        # A word of plain letters stays whole until its letters are merged, so it can go straight to the merges.
+        tokenize, letters, lower = self.model.tokenize, self.letters, self.ends_words
+        found: list[bytes | None] = []
+        for word in words:
+            if not word.isalpha() and not word[1:].isalpha() or not _PLAIN(word):
+                found.append(None)
+                continue
+            if lower:
+                word = word.lstrip(" ").lower()
+            elif word[0] == " ":
+                word = "Ġ" + word[1:]
+            if not word.isascii():
+                word = word.translate(letters)
+            found.append(array("I", [token.id for token in tokenize(word)]).tobytes())
+        return found
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        found = self.encode_words(parts)
+        other = [i for i, ids in enumerate(found) if ids is None]
+        for a in range(0, len(other), 4096):
+            some = other[a : a + 4096]
+            for i, e in zip(some, self.tokenizer.encode_batch_fast([parts[i] for i in some], add_special_tokens=False), strict=True):
+                found[i] = array("I", e.ids).tobytes()
+        return found
+
+
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
