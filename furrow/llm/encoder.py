@@ -25,7 +25,7 @@ _WHITE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{20
 _LOOSE_SPACE = rf" (?:{_WHITE}|\z)"
 _CUT = re.compile(r"(?= \S)")
 # A sign after a letter or digit.  The bar is left out: it stands inside the names of special tokens.
-_SIGN = re.compile(r"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{}~])")
+SIGN = re.compile(r"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{}~])")
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 # One word of plain letters, with or without a space.
 _PLAIN = re.compile(rf" ?[A-Za-z{_ACCENTED}]+").fullmatch
@@ -88,7 +88,7 @@ class CachedEncoder:
         for a in range(0, len(new), 1 << 16):
             held = self.encode_words(new[a : a + (1 << 16)])
             mixed = [i for i, ids in enumerate(held) if ids is None]
-            cut = [_SIGN.split(new[a + i]) for i in mixed]
+            cut = [SIGN.split(new[a + i]) for i in mixed]
             unknown = [part for part in dict.fromkeys(chain.from_iterable(cut)) if part not in self.parts]
             self.parts.update(zip(unknown, self.encode_parts(unknown), strict=True))
             for i, row in zip(mixed, cut, strict=True):
