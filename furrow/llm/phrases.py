@@ -25,6 +25,7 @@ from furrow.llm.storage import new_folder, read_table, shuffle_partitions, writt
 
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 BLANKS = r"[ \t]+"
+_COMMON = 1_000_000
 _UPPER = "".join(map(chr, range(65, 91)))
 
 
@@ -40,6 +41,7 @@ def words_in_place(documents: DataFrame, text: str = "text", group: str = "lang"
         F.explode(F.split(_lowered(F.col(text)), BREAKS)).alias("words"),
     )
     numbered = pieces.where("words != ''").withColumn("piece", F.monotonically_increasing_id())
+    # Numbers follow the order of rows in the files, so every reading gives the same ones.
     placed = numbered.select("lang", "piece", F.posexplode(F.split("words", BLANKS)).alias("place", "word"))
     return placed.where("word != ''")
 
@@ -80,6 +82,20 @@ def _numbered(phrases: DataFrame) -> DataFrame:
     return written(phrases.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
 
 
+def _known_words(words: DataFrame, frequent: DataFrame, totals: DataFrame) -> DataFrame:
+    """Occurrences of frequent words, by number.
+
+    Words that make up at least a ``_COMMON``-th of the text are at most
+    ``_COMMON`` in number.  They are sent to the occurrences, which thus stay
+    where they are; only what is left of the text is joined with the other words.
+    """
+    known = frequent.select("lang", F.col("words")[0].alias("word"), "phrase", (F.col("n") * _COMMON).alias("n"))
+    total = totals.agg(F.sum("total")).first()[0] or 0
+    common, others = known.where(F.col("n") >= total).drop("n"), written(known.where(F.col("n") < total).drop("n"), "words")
+    found = words.join(F.broadcast(common), ["lang", "word"])
+    return found if others.isEmpty() else found.unionByName(words.join(others, ["lang", "word"]))
+
+
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, text: str = "text", group: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs ``least`` times or more in a language, and each language's words.
 
@@ -91,8 +107,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     found = _numbered(counts.where(F.col("n") >= least).select("lang", F.array("word").alias("words"), "n"))
     levels, relations = [found], _Relations(documents.sparkSession)
-    known = found.select("lang", F.col("words")[0].alias("word"), "phrase")
-    held = relations.store(words.join(known, ["lang", "word"]))
+    held = relations.store(_known_words(words, found, totals))
     for length in range(2, longest + 1):
         later = held.select("piece", (F.col("place") - 1).alias("place"), F.col("phrase").alias("tail"))
         pairs = held.withColumnRenamed("phrase", "head").join(later.hint("merge"), ["piece", "place"])
