@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.encoder import text_slices
+from furrow.llm.samples import free_name
 from furrow.llm.storage import read_table
 from furrow.llm.words import ALPHANUMERIC, Words, mixed, text_bytes
 
@@ -282,9 +283,10 @@ def benchmark_leaks(
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents that hold no benchmark item; keys may be null or repeated."""
-    named = documents.withColumn("_name", F.xxhash64(key, "text"))
-    leaks = benchmark_leaks(named, benchmark, key="_name").select("_name").distinct()
-    return named.join(leaks, "_name", "left_anti").select(documents.columns)
+    name = free_name(documents, "_name")
+    named = documents.withColumn(name, F.xxhash64(key, "text"))
+    leaks = benchmark_leaks(named, benchmark, key=name).select(name).distinct()
+    return named.join(leaks, name, "left_anti").select(documents.columns)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

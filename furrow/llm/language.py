@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from furrow.llm.encoder import text_slices
 from furrow.llm.recurrent import Adam, Parameters, gradients, run
+from furrow.llm.samples import sample_by_label
 from furrow.llm.storage import crc32_remainder, read_table
 from furrow.llm.words import text_bytes
 
@@ -99,30 +100,36 @@ class LanguageModel:
 
 
 def fit_languages(
-    documents: DataFrame, sample: int = 4000, characters: int = 400, key: str = "doc_id", text: str = "text", lang: str = "lang"
+    documents: DataFrame, sample: int = 1000, passages: int = 8, characters: int = 100, key: str = "doc_id", text: str = "text", lang: str = "lang"
 ) -> LanguageModel | None:
-    """Train on a passage of ``characters`` from each of at most ``sample`` labelled documents; None without any.
+    """Train on at most ``sample`` labelled documents of each language; None without any.
 
-    Documents are chosen by a hash of their key, the passage by a hash too.
+    Each gives ``passages`` of ``characters`` from places all over its text.
+    Documents and places are chosen by hashes.
     """
-    known = documents.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    start = F.pmod(F.xxhash64(F.lit(1), key), F.greatest(F.length(text) - characters + 1, F.lit(1))) + 1
-    passage = F.substring(F.col(text), start.cast("int"), F.lit(characters)).alias("passage")
-    rows = known.select(lang, passage, F.xxhash64(key).alias("_order")).orderBy("_order", lang, "passage").limit(sample).collect()
-    languages = sorted({r[lang] for r in rows})
+    known = documents.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), key, text)
+    chosen = sample_by_label(known, "lang", sample, key, text)
+    starts = [F.pmod(F.xxhash64(F.lit(i), "_hash"), F.greatest(F.length(text) - characters + 1, F.lit(1))) + 1 for i in range(passages)]
+    found = [F.substring(F.col(text), start.cast("int"), F.lit(characters)) for start in starts]
+    rows = chosen.select("lang", F.explode(F.array(*found)).alias("passage")).collect()
+    rows = sorted({(r.lang, r.passage) for r in rows})
+    languages = sorted({lang for lang, _ in rows})
     if not languages:
         return None
-    labels = np.array([languages.index(r[lang]) for r in rows])
-    return LanguageModel(languages).fit([r.passage.encode() for r in rows], labels)
+    labels = np.array([languages.index(lang) for lang, _ in rows])
+    return LanguageModel(languages).fit([passage.encode() for _, passage in rows], labels)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its mean probability over the text.
+def identify_languages(
+    documents: DataFrame, model: LanguageModel | None, text: str = "text", name: str = "lang_pred", score: str = "score"
+) -> DataFrame:
+    """Add ``name`` and ``score``, its mean probability over the text, in place of any columns of these names.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every
     text if there was nothing to learn from.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    kept = documents.drop(name, score)
 
     def label(batches):
         model = shared.value
@@ -138,11 +145,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, text:
                 letters = pc.match_substring_regex(part, r"\pL").to_numpy(zero_copy_only=False)
                 languages += [model.languages[k] if a else UNDETERMINED for k, a in zip(best, letters, strict=True)]
                 scores += np.where(letters, np.clip(found.max(axis=1), 0, 1), 0).tolist()
-            batch = batch.append_column("lang_pred", pa.array(languages, pa.string()))
-            yield batch.append_column("score", pa.array(scores, pa.float64()))
+            batch = batch.append_column(name, pa.array(languages, pa.string()))
+            yield batch.append_column(score, pa.array(scores, pa.float64()))
 
-    schema = StructType([*documents.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return documents.mapInArrow(label, schema)
+    schema = StructType([*kept.schema, StructField(name, StringType()), StructField(score, DoubleType())])
+    return kept.mapInArrow(label, schema)
 
 
 def held_out(key: str = "doc_id") -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.components import connected_components
 from furrow.llm.encoder import text_slices
+from furrow.llm.samples import free_name
 from furrow.llm.storage import read_table, shuffle_partitions, written
 from furrow.llm.words import Words, mixed, text_bytes
 
@@ -323,11 +324,12 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     Keys may be null or repeated: rows are told apart by numbers of their own, which
     are written first so that every step sees the same ones.
     """
-    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = similar_documents(rows, "_row", text).join(rows.select("_row", key), "_row")
-    first = F.min(F.struct(F.col(key).isNull().alias("_unnamed"), F.col(key).alias("_key"), "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
-    return rows.join(kept, "_row", "left_semi").select(documents.columns)
+    row = free_name(documents, "_row")
+    rows = written(documents.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = similar_documents(rows, row, text).join(rows.select(row, F.col(key).alias("_key")), row)
+    first = F.min(F.struct(F.col("_key").isNull().alias("_unnamed"), "_key", F.col(row).alias("_number")))
+    kept = groups.groupBy("component_id").agg(first.alias("_first")).select(F.col("_first._number").alias(row))
+    return rows.join(kept, row, "left_semi").select(documents.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from furrow.llm.encoder import text_slices
 from furrow.llm.recurrent import Adam, Parameters, gradients, run, sum_by
+from furrow.llm.samples import sample_by_label
 from furrow.llm.storage import crc32_remainder, read_table
 from furrow.llm.words import ALPHANUMERIC, Words, text_bytes
 
@@ -223,18 +224,26 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, sample: int = 2400, characters: int = 6000, key: str = "doc_id", text: str = "text"
+    documents: DataFrame, labels: DataFrame, sample: int = 2400, characters: int = 12_000_000, key: str = "doc_id", text: str = "text"
 ) -> ToxicityModel | None:
-    """Train on at most ``sample`` labelled documents of up to ``characters``, half of each label; None without any.
+    """Train on at most ``sample`` labelled documents, half of each label; None without any.
 
-    Documents are chosen by a hash of their key.
+    Documents are chosen by a hash of their key, whatever their length, and are
+    read as a whole; once those of a label hold half of ``characters``, no
+    further ones are taken.  Only keys are joined with the labels; texts are
+    read for the chosen keys alone.
     """
-    known = documents.select(key, text).where(F.length(text).between(1, characters))
-    known = known.join(labels.where("toxic is not null").select(key, F.col("toxic").cast("int")), key)
-    known = known.select("toxic", text, F.xxhash64(key).alias("_order"))
-    rows = [r for k in (0, 1) for r in known.where(F.col("toxic") == k).orderBy("_order", text).limit(sample // 2).collect()]
+    marked = labels.where("toxic is not null").select(key, F.col("toxic").cast("int").alias("toxic"))
+    lengths = documents.where(F.length(text) > 0).select(key, F.length(text).cast("long").alias("_length"))
+    chosen = sample_by_label(lengths.join(marked, key), "toxic", sample // 2, key)
+    before = F.sum("_length").over(Window.partitionBy("toxic").orderBy("_hash").rowsBetween(Window.unboundedPreceding, -1))
+    chosen = chosen.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < characters // 2)
+    # At most ``sample`` keys.
+    found = documents.where(F.length(text) > 0).join(F.broadcast(chosen.select(key, "toxic", "_hash").dropDuplicates([key])), key)
+    rows = found.select("toxic", text, "_hash").limit(2 * sample).collect()
     if not rows:
         return None
+    rows.sort(key=lambda r: (-r.toxic, r["_hash"], r[text]))
     texts = pa.array([r[text] for r in rows], pa.large_string())
     data, offsets = text_bytes(texts)
     words = _words(data, offsets)
@@ -244,22 +253,23 @@ def fit_toxicity(
     return ToxicityModel(hashes[count >= 5]).fit(texts, np.array([r.toxic for r in rows]))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability that a reader would call the text toxic.
+def score_toxicity(documents: DataFrame, model: ToxicityModel | None, text: str = "text", name: str = "score") -> DataFrame:
+    """Add ``name``, the probability that a reader would call the text toxic, in place of any column of that name.
 
     Null and empty texts get the score of the cleanest training text; with
     nothing to learn from, every score is 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    kept = documents.drop(name)
 
     def score(batches):
         for batch in batches:
             parts = [np.zeros(0)]
             for _, part in text_slices(batch.column(text), 4_000_000):
                 parts.append(shared.value.scores(part) if shared.value else np.zeros(len(part)))
-            yield batch.append_column("score", pa.array(np.concatenate(parts)))
+            yield batch.append_column(name, pa.array(np.concatenate(parts)))
 
-    return documents.mapInArrow(score, StructType([*documents.schema, StructField("score", DoubleType())]))
+    return kept.mapInArrow(score, StructType([*kept.schema, StructField(name, DoubleType())]))
 
 
 def held_out(key: str = "doc_id") -> Column:

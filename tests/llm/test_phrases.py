@@ -66,3 +66,10 @@ def test_products_beyond_64_bits_stay_exact(spark):
 def test_no_documents_give_no_phrases(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert phrases.top_phrases(empty).collect() == []
+
+
+def test_common_words_are_only_sent_faster(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "_COMMON", 6)
+    rows = [("the old sea and the wide sea, the old sea", "en"), ("sea and sand and the old sea", "en")] * 5
+    documents = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, phrases.top_phrases(documents, 5).collect())) == expected(rows, 5, 5, 100, 2000)
