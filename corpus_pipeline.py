@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 from furrow.llm import language
 from furrow.llm.decontaminate import without_leaks
 from furrow.llm.packing import pack_documents
+from furrow.llm.samples import free_name
 from furrow.llm.secret_scan import mask_secrets
 from furrow.llm.similar_documents import without_near_copies
 from furrow.llm.storage import read_table, written
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and label the others with it.
+    """Drop documents without a recognisable language, and label with it those that have no label yet.
 
     If no document has a label to learn from, all that hold a letter stay as they are.
     """
     model = language.fit_languages(documents)
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    named = language.identify_languages(documents, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    return named.withColumn("lang", F.col("lang_pred")).select(documents.columns)
+    name, score = free_name(documents, "lang_pred"), free_name(documents, "lang_score")
+    named = language.identify_languages(documents, model, name=name, score=score).where(F.col(name) != language.UNDETERMINED)
+    return named.withColumn("lang", F.coalesce("lang", name)).select(documents.columns)
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
