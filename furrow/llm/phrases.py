@@ -82,18 +82,21 @@ def _numbered(phrases: DataFrame) -> DataFrame:
     return written(phrases.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
 
 
-def _known_words(words: DataFrame, frequent: DataFrame, totals: DataFrame) -> DataFrame:
-    """Occurrences of frequent words, by number.
+def _numbers_of(occurrences: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+    """Join occurrences with the frequent phrases' numbers (``keys``, ``phrase`` and ``n``).
 
-    Words that make up at least a ``_COMMON``-th of the text are at most
-    ``_COMMON`` in number.  They are sent to the occurrences, which thus stay
-    where they are; only what is left of the text is joined with the other words.
+    Up to ``_COMMON`` phrases are sent to the occurrences, which thus stay where
+    they are.  Of more, those are sent that make up at least a ``_COMMON``-th of
+    all occurrences of frequent phrases, which cannot be more than ``_COMMON``
+    either; what is left of the occurrences is shuffled and joined with the others.
     """
-    known = frequent.select("lang", F.col("words")[0].alias("word"), "phrase", (F.col("n") * _COMMON).alias("n"))
-    total = totals.agg(F.sum("total")).first()[0] or 0
-    common, others = known.where(F.col("n") >= total).drop("n"), written(known.where(F.col("n") < total).drop("n"), "words")
-    found = words.join(F.broadcast(common), ["lang", "word"])
-    return found if others.isEmpty() else found.unionByName(words.join(others, ["lang", "word"]))
+    size = frequent.agg(F.count("*").alias("rows"), F.sum("n").alias("n")).first()
+    known = frequent.select(*keys, "phrase", "n")
+    if size.rows <= _COMMON:
+        return occurrences.join(F.broadcast(known.drop("n")), keys)
+    often = F.col("n") * F.lit(_COMMON) >= F.lit(size.n)
+    common, others = known.where(often).drop("n"), known.where(~often).drop("n")
+    return occurrences.join(F.broadcast(common), keys).unionByName(occurrences.join(others.hint("merge"), keys))
 
 
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, text: str = "text", group: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -107,7 +110,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     found = _numbered(counts.where(F.col("n") >= least).select("lang", F.array("word").alias("words"), "n"))
     levels, relations = [found], _Relations(documents.sparkSession)
-    held = relations.store(_known_words(words, found, totals))
+    held = relations.store(_numbers_of(words, found.withColumn("word", F.col("words")[0]), ["lang", "word"]))
     for length in range(2, longest + 1):
         later = held.select("piece", (F.col("place") - 1).alias("place"), F.col("phrase").alias("tail"))
         pairs = held.withColumnRenamed("phrase", "head").join(later.hint("merge"), ["piece", "place"])
@@ -122,7 +125,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
         )
         levels.append(found)
         if length < longest:
-            held = relations.store(pairs.join(counts, ["head", "tail"]))
+            held = relations.store(_numbers_of(pairs, counts, ["head", "tail"]))
     relations.drop()
     every = levels[0]
     for level in levels[1:]:

@@ -68,7 +68,7 @@ def test_no_documents_give_no_phrases(spark):
     assert phrases.top_phrases(empty).collect() == []
 
 
-def test_common_words_are_only_sent_faster(spark, monkeypatch):
+def test_more_phrases_than_can_be_sent(spark, monkeypatch):
     monkeypatch.setattr(phrases, "_COMMON", 6)
     rows = [("the old sea and the wide sea, the old sea", "en"), ("sea and sand and the old sea", "en")] * 5
     documents = spark.createDataFrame(rows, "text string, lang string")
