@@ -32,6 +32,7 @@ from furrow.plans.crop_feed import (
 )
 from furrow.plans.crops import RAW_SCHEMA, RAW_TABLE, clean_crop_yield
 from furrow.session import run_dir
+from furrow.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
 # Ids of loaded lines: the micro-batch id in the high bits, the line's id within the batch below.
@@ -57,8 +58,14 @@ def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COLUMN}={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """A table written batch by batch, without the batch folder column."""
+def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """A table written batch by batch, without the batch folder column.
+
+    With a ``schema``, a table that no batch has reached yet is read as empty.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if schema is not None and not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(root).drop(BATCH_COLUMN)
 
 
@@ -133,25 +140,26 @@ def start_feed_stream(
     return writer.start()
 
 
-# (spark, tables_dir) entry points: stream the stored table through the job until it is used up.
+# (spark, tables_dir) entry points: stream the stored table, one file or a folder of them, until it is used up.
 
 
 def crop_clean_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "crop_clean_incremental")
     target = os.path.join(out, "crop_yield_cleaned")
-    q = start_clean_stream(spark, tables_dir, target, os.path.join(out, "checkpoint"), f"{RAW_TABLE}.parquet")
+    q = start_clean_stream(spark, table_path(tables_dir, RAW_TABLE), target, os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    return read_batches(spark, target)
+    nothing = clean_crop_yield(spark.createDataFrame([], RAW_SCHEMA)).withColumn("created_at", F.current_timestamp())
+    return read_batches(spark, target, nothing.schema)
 
 
 def crop_feed_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "crop_feed_incremental_load")
     target = os.path.join(out, "crop_yield_raw")
     q = start_feed_stream(
-        spark, tables_dir, target, os.path.join(out, "quarantine"), os.path.join(out, "checkpoint"), f"{FEED_TABLE}.parquet"
+        spark, table_path(tables_dir, FEED_TABLE), target, os.path.join(out, "quarantine"), os.path.join(out, "checkpoint")
     )
     q.awaitTermination()
-    return read_batches(spark, target).select(*LOADED_COLUMNS)
+    return read_batches(spark, target, StructType([*RAW_SCHEMA, *FEED_SCHEMA[:2]])).select(*LOADED_COLUMNS)
 
 
 __all__ = [

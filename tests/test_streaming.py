@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from furrow.plans import crop_feed, crops
 from furrow.streaming import incremental
@@ -100,3 +101,24 @@ def test_feed_stream_keeps_the_earliest_delivery(spark, scratch_dir):
     land(pa.Table.from_pylist([dict(zip(names, r)) for r in later], schema=FEED_ARROW), src, "b.parquet")
     incremental.start_feed_stream(spark, src, out, q, cp).awaitTermination()
     assert [float(r["yield"]) for r in incremental.read_batches(spark, out).collect()] == [6.0]
+
+
+@pytest.mark.parametrize("parts", [0, 1, 2])
+def test_tables_in_folders_stream_like_batches(spark, scratch_dir, parts):
+    os.makedirs(os.path.join(scratch_dir, "crop_yield_raw.parquet"))
+    os.makedirs(os.path.join(scratch_dir, "crop_feed_lines.parquet"))
+    lines = pa.Table.from_pylist([dict(zip(FEED_ARROW.names, r, strict=True)) for r in feed_rows()], schema=FEED_ARROW)
+    for part in range(parts):
+        land(raw_batch(1 + 20 * part, 20, dt.datetime(2021, 2, 1)), os.path.join(scratch_dir, "crop_yield_raw.parquet"), f"part-{part}.parquet")
+        some = lines.slice(part * (len(lines) // parts), len(lines) if part == parts - 1 else len(lines) // parts)
+        land(some, os.path.join(scratch_dir, "crop_feed_lines.parquet"), f"part-{part}.parquet")
+    cleaned = incremental.crop_clean_incremental(spark, scratch_dir)
+    loaded = incremental.crop_feed_incremental_load(spark, scratch_dir)
+    if not parts:
+        assert cleaned.count() == loaded.count() == 0
+        assert {"id", "data_quality_flag", "cleaning_notes", "created_at"} <= set(cleaned.columns) and "crop" in loaded.columns
+        return
+    batch = crops.crop_clean_table(spark, scratch_dir)
+    assert cleaned.drop("created_at").exceptAll(batch.select(cleaned.columns).drop("created_at")).isEmpty()
+    assert cleaned.count() == batch.count() == 20 * parts
+    assert loaded.count() == crop_feed.crop_feed_load(spark, scratch_dir).count()
