@@ -1,15 +1,16 @@
 """Common phrases of a corpus by set-oriented mining: relations of occurrences, joined and counted level by level.
 
-The occurrences of all frequent phrases of one length form a relation ``(piece,
-place, phrase)``, stored in buckets of pieces and sorted.  Joining it with itself
-at adjacent places gives every occurrence of the phrases that are one word
-longer.  Those are counted, and a semi-join with the frequent ones leaves the
-relation of the next length.  A phrase can only be frequent if both its parts
-without the last and without the first word are, so nothing is missed.
-
-A piece is what stands between two signs that end a phrase.  The join stays
-within a piece, and pieces are dealt over all tasks by number, so that neither a
-long document nor a common word gathers in one task.
+The occurrences of all frequent phrases of one length form a relation
+``(document, place, phrase)``, stored in buckets of documents and sorted.
+Joining it with itself at adjacent places gives every occurrence of the phrases
+that are one word longer.  Those are counted, and a semi-join with the frequent
+ones leaves the relation of the next length.  A phrase can only be frequent if
+both its parts without the last and without the first word are, so nothing is
+missed.
+
+A document falls into pieces at signs that end a phrase.  Such a sign takes a
+place of its own, so that the join stays within a piece.  Documents are dealt over
+all tasks by a number of their own, so that no common word gathers in one task.
 """
 
 from __future__ import annotations
@@ -34,29 +35,33 @@ def _lowered(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
-def words_in_place(documents: DataFrame, text: str = "text", group: str = "lang") -> DataFrame:
-    """``lang, piece, place, word`` for every word; words of one piece have consecutive places."""
-    pieces = documents.select(
-        F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("lang"),
-        F.explode(F.split(_lowered(F.col(text)), BREAKS)).alias("words"),
-    )
-    numbered = pieces.where("words != ''").withColumn("piece", F.monotonically_increasing_id())
-    # Numbers follow the order of rows in the files, so every reading gives the same ones.
-    placed = numbered.select("lang", "piece", F.posexplode(F.split("words", BLANKS)).alias("place", "word"))
-    return placed.where("word != ''")
+def words_in_place(documents: DataFrame, text: str = "text", group: str = "lang", parts: int | None = None) -> DataFrame:
+    """``lang, document, place, word`` for every word; words of one piece have consecutive places.
+
+    With ``parts``, whole texts are dealt over so many tasks before they are taken apart.
+    """
+    texts = documents.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
+    numbered = texts.withColumn("document", F.monotonically_increasing_id())
+    dealt = numbered.repartition(parts, "document") if parts else numbered
+    words = F.split(F.regexp_replace(_lowered(F.col("text")), f"{BREAKS}+", " \n "), BLANKS)
+    return dealt.select("lang", "document", F.posexplode(words).alias("place", "word")).where("word != '' and word != '\\n'")
 
 
 class _Relations:
-    """Occurrence relations as tables in buckets of pieces; :meth:`drop` removes their names and files."""
+    """Occurrence relations as tables in buckets of documents; :meth:`drop` removes their names and files."""
 
     def __init__(self, spark: SparkSession):
         self.spark, self.names = spark, []
 
-    def store(self, occurrences: DataFrame) -> DataFrame:
-        """Write ``piece, place, phrase`` sorted, so that a join by piece needs no shuffle."""
+    def store(self, occurrences: DataFrame, dealt: bool = False) -> DataFrame:
+        """Write ``document, place, phrase`` sorted, so that a join by document needs no shuffle.
+
+        ``dealt`` says that the rows already lie in as many parts by document.
+        """
         name, parts = f"phrases_{uuid.uuid4().hex}", shuffle_partitions(self.spark)
-        dealt = occurrences.select("piece", "place", "phrase").repartition(parts, "piece")
-        writer = dealt.write.bucketBy(parts, "piece").sortBy("piece", "place").option("compression", "zstd")
+        rows = occurrences.select("document", "place", "phrase")
+        rows = rows if dealt else rows.repartition(parts, "document")
+        writer = rows.write.bucketBy(parts, "document").sortBy("document", "place").option("compression", "zstd")
         writer.option("path", new_folder(self.spark, "occurrences")).saveAsTable(name)
         self.names.append(name)
         return self.spark.table(name)
@@ -68,7 +73,7 @@ class _Relations:
 
 @contextmanager
 def _joined_in_place(spark: SparkSession) -> Iterator[None]:
-    """Let tables in buckets of pieces join by piece and place without moving rows."""
+    """Let tables in buckets of documents join by document and place without moving rows."""
     setting = "spark.sql.requireAllClusterKeysForCoPartition"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
@@ -110,10 +115,13 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     found = _numbered(counts.where(F.col("n") >= least).select("lang", F.array("word").alias("words"), "n"))
     levels, relations = [found], _Relations(documents.sparkSession)
-    held = relations.store(_numbers_of(words, found.withColumn("word", F.col("words")[0]), ["lang", "word"]))
+    # Few words are sent to the texts, whose parts then stay as they are.
+    few = found.count() <= _COMMON
+    words = words_in_place(documents, text, group, shuffle_partitions(documents.sparkSession) if few else None)
+    held = relations.store(_numbers_of(words, found.withColumn("word", F.col("words")[0]), ["lang", "word"]), dealt=few)
     for length in range(2, longest + 1):
-        later = held.select("piece", (F.col("place") - 1).alias("place"), F.col("phrase").alias("tail"))
-        pairs = held.withColumnRenamed("phrase", "head").join(later.hint("merge"), ["piece", "place"])
+        later = held.select("document", (F.col("place") - 1).alias("place"), F.col("phrase").alias("tail"))
+        pairs = held.withColumnRenamed("phrase", "head").join(later.hint("merge"), ["document", "place"])
         with _joined_in_place(documents.sparkSession):
             pairs = written(pairs, "pairs") if length < longest else pairs
             counts = _numbered(pairs.groupBy("head", "tail").agg(F.count("*").alias("n")).where(F.col("n") >= least))
