@@ -54,13 +54,12 @@ class _Relations:
         self.spark, self.names = spark, []
 
     def store(self, occurrences: DataFrame, dealt: bool = False) -> DataFrame:
-        """Write ``document, place, phrase`` sorted, so that a join by document needs no shuffle.
+        """Write rows with ``document`` and ``place`` sorted, so that a join by document needs no shuffle.
 
         ``dealt`` says that the rows already lie in as many parts by document.
         """
         name, parts = f"phrases_{uuid.uuid4().hex}", shuffle_partitions(self.spark)
-        rows = occurrences.select("document", "place", "phrase")
-        rows = rows if dealt else rows.repartition(parts, "document")
+        rows = occurrences if dealt else occurrences.repartition(parts, "document")
         writer = rows.write.bucketBy(parts, "document").sortBy("document", "place").option("compression", "zstd")
         writer.option("path", new_folder(self.spark, "occurrences")).saveAsTable(name)
         self.names.append(name)
@@ -98,10 +97,11 @@ def _numbers_of(occurrences: DataFrame, frequent: DataFrame, keys: list[str]) ->
     size = frequent.agg(F.count("*").alias("rows"), F.sum("n").alias("n")).first()
     known = frequent.select(*keys, "phrase", "n")
     if size.rows <= _COMMON:
-        return occurrences.join(F.broadcast(known.drop("n")), keys)
+        return occurrences.join(F.broadcast(known.drop("n")), keys).select("document", "place", "phrase")
     often = F.col("n") * F.lit(_COMMON) >= F.lit(size.n)
     common, others = known.where(often).drop("n"), known.where(~often).drop("n")
-    return occurrences.join(F.broadcast(common), keys).unionByName(occurrences.join(others.hint("merge"), keys))
+    every = occurrences.join(F.broadcast(common), keys).unionByName(occurrences.join(others.hint("merge"), keys))
+    return every.select("document", "place", "phrase")
 
 
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, text: str = "text", group: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -118,12 +118,12 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
     # Few words are sent to the texts, whose parts then stay as they are.
     few = found.count() <= _COMMON
     words = words_in_place(documents, text, group, shuffle_partitions(documents.sparkSession) if few else None)
-    held = relations.store(_numbers_of(words, found.withColumn("word", F.col("words")[0]), ["lang", "word"]), dealt=few)
+    held = relations.store(_numbers_of(words, found.withColumn("word", F.col("words")[0]), ["lang", "word"]), few)
     for length in range(2, longest + 1):
         later = held.select("document", (F.col("place") - 1).alias("place"), F.col("phrase").alias("tail"))
         pairs = held.withColumnRenamed("phrase", "head").join(later.hint("merge"), ["document", "place"])
         with _joined_in_place(documents.sparkSession):
-            pairs = written(pairs, "pairs") if length < longest else pairs
+            pairs = relations.store(pairs, dealt=True) if length < longest else pairs
             counts = _numbered(pairs.groupBy("head", "tail").agg(F.count("*").alias("n")).where(F.col("n") >= least))
         heads = found.select("lang", "words", F.col("phrase").alias("head"))
         tails = found.select(F.element_at("words", -1).alias("last"), F.col("phrase").alias("tail"))
@@ -133,7 +133,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
         )
         levels.append(found)
         if length < longest:
-            held = relations.store(_numbers_of(pairs, counts, ["head", "tail"]))
+            held = relations.store(_numbers_of(pairs, counts, ["head", "tail"]), dealt=counts.count() <= _COMMON)
     relations.drop()
     every = levels[0]
     for level in levels[1:]:
