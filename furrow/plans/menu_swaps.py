@@ -101,8 +101,11 @@ def healthier_swaps(menu: DataFrame) -> DataFrame:
     asked = eligible.select(*FACTS).distinct().withColumn("slice", F.pmod(F.xxhash64(*FACTS[1:]), F.lit(SALTS)).cast("int"))
     offered = _staircases(eligible).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
+    # Both sides come from the same columns; with names of their own, Spark keeps them apart.
+    offered = offered.toDF(*[f"_{c}" for c in offered.columns])
+
     def search(items: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
-        steps = steps.sort_values(["calories", "sodium"], ignore_index=True)
+        steps = steps.rename(columns=lambda c: c[1:]).sort_values(["calories", "sodium"], ignore_index=True)
         at = nearest_better(items, steps) if len(items) else np.zeros(0, int)
         chosen = steps.iloc[at[at >= 0]]
         result = items.loc[at >= 0, FACTS].reset_index(drop=True)
@@ -111,7 +114,7 @@ def healthier_swaps(menu: DataFrame) -> DataFrame:
         return result
 
     schema = "category string, calories long, protein long, sodium long, swap_row_no long, swap_item string, _calories long, _sodium long"
-    swaps = asked.groupBy("category", "slice").cogroup(offered.groupBy("category", "slice")).applyInPandas(search, schema)
+    swaps = asked.groupBy("category", "slice").cogroup(offered.groupBy("_category", "_slice")).applyInPandas(search, schema)
     return menu.join(swaps, FACTS, "left").select(
         "row_no", "item", "swap_row_no", "swap_item",
         (F.col("_calories") - F.col("calories")).alias("calories_change"), (F.col("_sodium") - F.col("sodium")).alias("sodium_change"),

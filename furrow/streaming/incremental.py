@@ -54,6 +54,14 @@ def _source(spark: SparkSession, schema: StructType, source_dir: str, file_glob:
     return r.parquet(source_dir)
 
 
+def _table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream a stored table from, and which of its files belong to it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(tables_dir, name), "*.parquet"
+    return tables_dir, f"{name}.parquet"
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COLUMN}={batch_id}")
 
@@ -146,7 +154,8 @@ def start_feed_stream(
 def crop_clean_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "crop_clean_incremental")
     target = os.path.join(out, "crop_yield_cleaned")
-    q = start_clean_stream(spark, table_path(tables_dir, RAW_TABLE), target, os.path.join(out, "checkpoint"))
+    source, files = _table_source(spark, tables_dir, RAW_TABLE)
+    q = start_clean_stream(spark, source, target, os.path.join(out, "checkpoint"), files)
     q.awaitTermination()
     nothing = clean_crop_yield(spark.createDataFrame([], RAW_SCHEMA)).withColumn("created_at", F.current_timestamp())
     return read_batches(spark, target, nothing.schema)
@@ -155,9 +164,8 @@ def crop_clean_incremental(spark: SparkSession, tables_dir: str, out_dir: str |
 def crop_feed_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "crop_feed_incremental_load")
     target = os.path.join(out, "crop_yield_raw")
-    q = start_feed_stream(
-        spark, table_path(tables_dir, FEED_TABLE), target, os.path.join(out, "quarantine"), os.path.join(out, "checkpoint")
-    )
+    source, files = _table_source(spark, tables_dir, FEED_TABLE)
+    q = start_feed_stream(spark, source, target, os.path.join(out, "quarantine"), os.path.join(out, "checkpoint"), files)
     q.awaitTermination()
     return read_batches(spark, target, StructType([*RAW_SCHEMA, *FEED_SCHEMA[:2]])).select(*LOADED_COLUMNS)
 

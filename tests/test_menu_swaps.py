@@ -37,7 +37,9 @@ def test_swaps_equal_a_search_through_all_pairs(spark):
         rows.append((i, category, f"é{i}", maybe(draw.integers(-1, 40) * 10), maybe(draw.integers(-2, 12)), maybe(draw.integers(0, 15))))
     rows += [(1000 + i, *row[1:]) for i, row in enumerate(rows[:60])]
     rows += [(2000, "big", "x", 3 * 10**9, 10**9 + 1, 5), (2001, "big", "y", 3 * 10**9 + 3, 10**9 + 2, 4), (2002, "alone", "z", 5, 5, 5)]
-    got = menu_swaps.healthier_swaps(spark.createDataFrame(rows, SCHEMA)).collect()
+    swaps = menu_swaps.healthier_swaps(spark.createDataFrame(rows, SCHEMA))
+    got = swaps.collect()
+    assert swaps.count() == swaps.select("row_no").count() == len(rows)
     assert len(got) == len(rows) and {r.row_no: tuple(r) for r in got} == all_pairs(rows)
     assert menu_swaps.healthier_swaps(spark.createDataFrame([], SCHEMA)).collect() == []
 

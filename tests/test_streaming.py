@@ -122,3 +122,7 @@ def test_tables_in_folders_stream_like_batches(spark, scratch_dir, parts):
     assert cleaned.drop("created_at").exceptAll(batch.select(cleaned.columns).drop("created_at")).isEmpty()
     assert cleaned.count() == batch.count() == 20 * parts
     assert loaded.count() == crop_feed.crop_feed_load(spark, scratch_dir).count()
+
+
+def test_tables_in_single_files_stream(spark, sf001):
+    assert incremental.crop_clean_incremental(spark, sf001).count() == crops.read_raw(spark, sf001).count()
