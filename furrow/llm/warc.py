@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from furrow.llm.storage import new_folder, open_output, read_table, shuffle_partitions, written
 
 _GZIP, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
+_LINE = re.compile(re.escape(_VERSION))
 _MEMBER = re.compile(re.escape(_GZIP) + b"|" + re.escape(_VERSION))
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_CHUNK = 1 << 20
+_CHUNK, _PIECE = 1 << 20, 1 << 14
 _NO_ID = 1 << 64
 
 
@@ -123,24 +124,75 @@ def write_archives(
     return written(rows.mapInArrow(write, "file string, records long"), "archive-list")
 
 
-class _Source:
-    """A file of any size, read in chunks from any place."""
+class _Window:
+    """Bytes that are read in order; those behind the reader's place are let go."""
+
+    def __init__(self):
+        self.start, self.held = 0, b""
+
+    def more(self, at: int, count: int) -> bytes:
+        """``count`` bytes or more from ``at`` on, fewer only where they end."""
+        raise NotImplementedError
+
+    def read(self, at: int, count: int) -> bytes:
+        """``count`` bytes from ``at`` on, fewer only where they end."""
+        if not self.start <= at <= self.start + len(self.held):
+            self.start, self.held = at, b""
+        skip = at - self.start
+        lacking = skip + count - len(self.held)
+        if lacking > 0:
+            self.held = self.held[skip:] + self.more(self.start + len(self.held), lacking)
+            self.start, skip = at, 0
+        return self.held[skip : skip + count]
+
+    def find(self, pattern: re.Pattern, at: int) -> int | None:
+        """The first place from ``at`` on where ``pattern`` matches."""
+        while chunk := self.read(at, _CHUNK):
+            if found := pattern.search(chunk):
+                return at + found.start()
+            if len(chunk) < _CHUNK:
+                break
+            at += len(chunk) - len(_VERSION) + 1
+        return None
+
+
+class _File(_Window):
+    """A file of any size."""
 
     def __init__(self, file):
+        super().__init__()
         self.file, self.size = file, file.size()
 
-    def read(self, at: int, count: int) -> bytes:
+    def more(self, at: int, count: int) -> bytes:
+        if at >= self.size:
+            return b""
         self.file.seek(at)
-        return self.file.read(min(count, self.size - at))
-
-    def next_start(self, at: int) -> int:
-        """The first place from ``at`` on that looks like the start of a record, or the end."""
-        while at < self.size:
-            chunk = self.read(at, _CHUNK)
-            if found := _MEMBER.search(chunk):
-                return at + found.start()
-            at += max(1, len(chunk) - len(_VERSION) + 1) if at + len(chunk) < self.size else len(chunk)
-        return self.size
+        return self.file.read(min(max(count, _CHUNK), self.size - at))
+
+
+class _Member(_Window):
+    """The content of the gzip member at ``end``, which moves on to the member's end."""
+
+    def __init__(self, file: _File, end: int):
+        super().__init__()
+        self.file, self.end, self.damage = file, end, ""
+        self.inflate = zlib.decompressobj(31)
+
+    def more(self, at: int, count: int) -> bytes:
+        parts, size = [], 0
+        while size < count and not self.inflate.eof and not self.damage:
+            piece = self.file.read(self.end, _PIECE)
+            try:
+                part = self.inflate.decompress(piece, _PIECE)
+            except zlib.error:
+                self.damage = "member"
+                break
+            self.end += len(piece) - len(self.inflate.unconsumed_tail) - len(self.inflate.unused_data)
+            if not piece and not part:
+                self.damage = "truncated"
+            parts.append(part)
+            size += len(part)
+        return b"".join(parts)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -148,75 +200,89 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines if x)}
 
 
-def _parse(data: bytes) -> tuple[dict[str, str], bytes]:
-    """Fields and block of a record that fills ``data``."""
-    head, blank, rest = data.partition(b"\r\n\r\n")
+def _record(source: _Window, at: int) -> tuple[dict[str, str], bytes, int]:
+    """Fields and block of the record at ``at``, and where it ends."""
+    room = 1 << 12
+    while (size := source.read(at, room).find(b"\r\n\r\n")) < 0 and room < _CHUNK:
+        room <<= 4
+    head = source.read(at, max(size, 0))
     fields = _fields(head)
     length = fields.get("content-length", "")
-    if not head.startswith(_VERSION) or not blank or not length.isdigit() or "warc-type" not in fields:
+    if not head.startswith(_VERSION) or not length.isdigit() or "warc-type" not in fields:
         raise Damaged("header")
-    block = rest[: int(length)]
-    if len(block) != int(length) or rest[int(length) :] != b"\r\n\r\n":
+    first, last = size + 4, size + 4 + int(length)
+    if isinstance(source, _File) and at + last + 4 > source.size:
+        raise Damaged("truncated")
+    data = source.read(at, last + 4)
+    if data[last:] != b"\r\n\r\n":
         raise Damaged("length")
+    block = data[first:last]
     kind, _, digest = fields.get("warc-block-digest", "").partition(":")
     if kind == "sha256" and hashlib.sha256(block).hexdigest() != digest:
         raise Damaged("digest")
-    return fields, block
+    return fields, block, at + last + 4
+
 
+def _member_records(file: _File, start: int) -> Iterator[dict]:
+    """The sound records of the gzip member at ``start``; raises :class:`Damaged` if the member itself isn't sound.
 
-def _member(source: _Source, at: int) -> tuple[dict[str, str], bytes, int]:
-    """The record in the gzip member at ``at``, and where the member ends."""
-    inflate, parts, end = zlib.decompressobj(31), [], at
-    while not inflate.eof:
-        chunk = source.read(end, _CHUNK)
-        if not chunk:
-            raise Damaged("truncated")
-        end += len(chunk)
+    A record is given out once another follows it or the member has passed its checksum.
+    """
+    member, at, waiting, fault = _Member(file, start), 0, None, "header"
+    while member.read(at, 1):
         try:
-            parts.append(inflate.decompress(chunk))
-        except zlib.error as error:
-            raise Damaged("member") from error
-        if parts[0] and not parts[0].startswith(_VERSION[: len(parts[0])]):
-            raise Damaged("header")
-    return *_parse(b"".join(parts)), end - len(inflate.unused_data)
-
-
-def _plain(source: _Source, at: int) -> tuple[dict[str, str], bytes, int]:
-    """The uncompressed record at ``at``, and where it ends."""
-    head = source.read(at, _CHUNK)
-    size = head.find(b"\r\n\r\n")
-    length = _fields(head[:size]).get("content-length", "")
-    if size < 0 or not length.isdigit():
-        raise Damaged("header")
-    end = at + size + 4 + int(length) + 4
-    if end > source.size:
-        raise Damaged("truncated")
-    return *_parse(source.read(at, end - at)), end
+            fields, block, end = _record(member, at)
+        except Damaged as error:
+            if member.damage:
+                break
+            fault, end = str(error), member.find(_LINE, at + 1)
+            if end is None:
+                end = member.start + len(member.held)
+            found = {"damage": f"{fault}, {end - at} bytes inside the member"}
+        else:
+            found = {"fields": fields, "block": block}
+        if waiting:
+            yield {"offset": start, "length": 0} | waiting
+        waiting, at = found, end
+    if member.damage:
+        raise Damaged(member.damage)
+    if waiting is None:
+        raise Damaged(fault)
+    yield {"offset": start, "length": member.end - start} | waiting
 
 
 def salvage(file) -> Iterator[dict]:
-    """Every sound record of an archive, and every gap: ``offset, length`` and ``fields, block`` or ``damage``."""
-    source = _Source(file)
+    """Every sound record of an archive, and every gap: ``offset, length`` and ``fields, block`` or ``damage``.
+
+    A gzip member may hold one record or many.  All of them have the member's
+    offset, and its bytes count for the last of them, so that lengths add up to
+    the file's.  If a member breaks off, its records before that place are still
+    given, but for the last of them, and the gap starts at the member.
+    """
+    source = _File(file)
     at, gap, damage = 0, None, ""
     while at < source.size:
         start = source.read(at, len(_VERSION))
+        end = at
         try:
             if start.startswith(_GZIP):
-                fields, block, end = _member(source, at)
+                records = _member_records(source, at)
             elif start == _VERSION:
-                fields, block, end = _plain(source, at)
+                fields, block, end = _record(source, at)
+                records = [{"offset": at, "length": end - at, "fields": fields, "block": block}]
             else:
                 raise Damaged("header")
+            for found in records:
+                if gap is not None:
+                    yield {"offset": gap, "length": at - gap, "damage": damage}
+                    gap = None
+                yield found
+                end = at + found["length"]
         except Damaged as error:
             if gap is None:
                 gap, damage = at, str(error)
-            at = source.next_start(at + 1)
-            continue
-        if gap is not None:
-            yield {"offset": gap, "length": at - gap, "damage": damage}
-            gap = None
-        yield {"offset": at, "length": end - at, "fields": fields, "block": block}
-        at = end
+            end = source.find(_MEMBER, at + 1)
+        at = source.size if end is None else end
     if gap is not None:
         yield {"offset": gap, "length": source.size - gap, "damage": damage}
 
@@ -280,6 +346,10 @@ def _batch(rows: list[dict], names: list[str]) -> pa.RecordBatch:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page as its archive returns it: payload size and digest, and whether it was stored or refers to a copy."""
-    records = read_archives(write_archives(read_table(spark, tables_dir, "pages")))
+    """Every page as its archive returns it: payload size and digest, and whether it was stored or refers to a copy.
+
+    What was read is kept as table ``archive-records`` of the shared folder; its
+    rows with ``damage`` are the gaps of damaged archives, whose pages are missing here.
+    """
+    records = written(read_archives(write_archives(read_table(spark, tables_dir, "pages"))), "archive-records")
     return records.where("damage is null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -166,3 +166,51 @@ def test_damaged_archives_give_up_only_the_damaged_record(compressed):
     assert kept == [0, 2, 3]
     start = sum(map(len, parts[:4]))
     assert gaps == [(len(parts[0]), len(parts[1])), (start, len(parts[4]) - 30)]
+
+
+def _archive(count):
+    return [warc.record(i, f"http://{i}", b"y%d " % i * 300, None, "2024-01-01T00:00:00Z") for i in range(count)]
+
+
+def _pages_and_damage(data):
+    found = list(warc.salvage(Sized(bytes(data))))
+    assert sum(f["length"] for f in found) == len(data)
+    return [warc.page_of(f["fields"]["warc-record-id"]) for f in found if "fields" in f], [f["damage"] for f in found if "damage" in f]
+
+
+def test_a_member_may_hold_many_records():
+    parts = _archive(9)
+    whole = gzip.compress(b"".join(parts), mtime=0)
+    assert _pages_and_damage(whole) == (list(range(9)), [])
+    assert _pages_and_damage(gzip.compress(b"".join(parts[:4])) + gzip.compress(b"".join(parts[4:]))) == (list(range(9)), [])
+    parts[3] = parts[3].replace(b"y3 y3", b"y3 z3", 1)  # deliberately broken for the test: its digest no longer fits
+    pages, damage = _pages_and_damage(gzip.compress(b"".join(parts)))
+    assert pages == [0, 1, 2, 4, 5, 6, 7, 8]
+    assert damage == [f"digest, {len(parts[3])} bytes inside the member"]
+
+
+def test_a_member_that_breaks_off_keeps_its_first_records():
+    blocks = [bytes(np.random.default_rng(i).integers(0, 256, 50_000, np.uint8)) for i in range(6)]
+    parts = [warc.record(i, None, b, None, "2024-01-01T00:00:00Z") for i, b in enumerate(blocks)]
+    cut = gzip.compress(b"".join(parts))[:170_000]  # deliberately cut short for the test
+    pages, damage = _pages_and_damage(cut + gzip.compress(parts[5]))
+    # The third record is whole, but neither a record after it nor the member's checksum confirms it.
+    assert pages == [0, 1, 5]
+    assert len(damage) == 1
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_archives_are_read_once(compressed):
+    class Counted(Sized):
+        total = 0
+
+        def read(self, count=-1):
+            data = super().read(count)
+            self.total += len(data)
+            return data
+
+    noise = np.random.default_rng(1).integers(0, 256, (4000, 1500), np.uint8)
+    parts = [warc.record(i, None, bytes(b), None, "2024-01-01T00:00:00Z") for i, b in enumerate(noise)]
+    file = Counted(b"".join(gzip.compress(p) if compressed else p for p in parts))
+    assert sum("fields" in f for f in warc.salvage(file)) == 4000
+    assert file.total < 1.1 * file.size()
