@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from furrow.functions.joins import join_lookup
+from furrow.functions import quantiles
 from furrow.functions.quantiles import exact_quantiles
 from furrow.functions.sequence import with_prefix_offsets, with_sequence
 from furrow.operators import stats
@@ -53,6 +54,22 @@ def test_quantiles_property(spark, values):
         assert abs(got[0][name] - brute_quantile(vals, p)) <= 1e-9 * max(1.0, abs(brute_quantile(vals, p)))
 
 
+def test_only_values_near_the_wanted_ranks_are_counted_one_by_one(spark):
+    df = spark.range(200_000).select(F.lit("v").alias("column"), F.rand(5).alias("v"))
+    counted = quantiles._counted_in_brackets(df, ["column"], [0.25, 0.5, 0.75]).collect()
+    assert sum(r._c for r in counted) == 200_000
+    assert len(counted) < 0.03 * 200_000
+    assert sum(r._gap for r in counted) == 4
+
+
+def test_quantiles_stay_exact_when_the_sketch_is_wrong(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_SKETCH_ACCURACY", 2)  # a sketch far coarser than its brackets allow for
+    values = np.random.default_rng(3).normal(size=20_000)
+    got = exact_quantiles(spark.createDataFrame([(float(v),) for v in values], "v double"), ["v"], PROBS).first()
+    for name, p in PROBS.items():
+        assert abs(got[name] - brute_quantile(values.tolist(), p)) < 1e-12
+
+
 def test_repeated_values_agree_with_the_builtin_percentile(spark):
     df = spark.createDataFrame([(float(i % 17),) for i in range(500)], "v double")
     got = exact_quantiles(df, ["v"], PROBS).first()
