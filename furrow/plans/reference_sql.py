@@ -58,6 +58,8 @@ QUERY_SQL = {
     "crop_top_crops_detailed": "crop_top_crops_detailed",
     "crop_dashboard_cube": "dashboard_cube",
     "crop_return_history": "return_history",
+    "crop_label_comparison": "label_comparison",
+    "crop_flagged_resolution": "flagged_resolution",
     "menu_shape": "menu_shape",
     "menu_missing_counts": "menu_missing_counts",
     "menu_describe_numeric": "menu_describe_numeric",

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import math
 
-from furrow.plans import crop_dashboard, crop_eda, crop_feed, crop_history, crop_labels, crops, menu
+from furrow.plans import (
+    crop_dashboard,
+    crop_eda,
+    crop_feed,
+    crop_history,
+    crop_label_audit,
+    crop_labels,
+    crop_review,
+    crops,
+    menu,
+)
 from furrow.streaming import incremental
 
-MODULES = (crops, crop_dashboard, crop_eda, crop_feed, crop_history, crop_labels, menu, incremental)
+MODULES = (
+    crops, crop_dashboard, crop_eda, crop_feed, crop_history, crop_label_audit, crop_labels, crop_review, menu, incremental
+)
 
 
 def query_function(name: str):
