@@ -187,7 +187,9 @@ class _Member(_Window):
             except zlib.error:
                 self.damage = "member"
                 break
-            self.end += len(piece) - len(self.inflate.unconsumed_tail) - len(self.inflate.unused_data)
+            # At the member's end both attributes may hold the bytes behind it.
+            rest = self.inflate.unused_data if self.inflate.eof else self.inflate.unconsumed_tail
+            self.end += len(piece) - len(rest)
             if not piece and not part:
                 self.damage = "truncated"
             parts.append(part)

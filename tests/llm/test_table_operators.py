@@ -189,6 +189,13 @@ def test_a_member_may_hold_many_records():
     assert damage == [f"digest, {len(parts[3])} bytes inside the member"]
 
 
+@pytest.mark.parametrize("size", [1, 16_000, 16_384, 40_000, 2_500_000])
+def test_members_of_any_size_follow_each_other(size):
+    texts = [b"z" * size, bytes(np.random.default_rng(size).integers(97, 123, size, np.uint8))] * 4
+    parts = [gzip.compress(warc.record(i, None, t, None, "2024-01-01T00:00:00Z")) for i, t in enumerate(texts)]
+    assert _pages_and_damage(b"".join(parts)) == (list(range(8)), [])
+
+
 def test_a_member_that_breaks_off_keeps_its_first_records():
     blocks = [bytes(np.random.default_rng(i).integers(0, 256, 50_000, np.uint8)) for i in range(6)]
     parts = [warc.record(i, None, b, None, "2024-01-01T00:00:00Z") for i, b in enumerate(blocks)]
