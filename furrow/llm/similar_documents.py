@@ -4,9 +4,9 @@ Two documents are linked if their sets share at least ``percent`` of their union
 Equal sets count once from the start.  The join has two parts:
 
 1. Sets that may be similar are brought together.  Each has a sketch of
-   smallest hash values, in bands; sets that share a band fall into one cluster.
-   Two sets at the threshold share none of the bands with a chance of
-   3 in 10 billion.
+   smallest hash values, in bands; sets that share a band fall into one cluster
+   if the rest of their sketches is close, too.  Two sets at the threshold share
+   none of the bands with a chance of 3 in 10 billion.
 2. Within a cluster, signature trees compare the sets exactly.  A node holds the
    OR of its sets' bitmaps and the range of their sizes, which bound how much any
    two sets below two nodes can share.  Pairs of nodes that can't reach the
@@ -31,6 +31,8 @@ from furrow.llm.words import Words, mixed, text_bytes
 
 SHINGLE, PERCENT = 5, 80
 _BANDS, _ROWS = 72, 6
+# Sets at the threshold differ in 65 of 432 marks on average, and in more than these with a chance of 3 in a trillion.
+_DIFFER = 120
 _BITS = 4096
 _LEAF = 32
 _FILTER_BITS = 1 << 26
@@ -64,85 +66,142 @@ def _multipliers() -> tuple[np.ndarray, np.ndarray]:
 _MULTIPLY, _FLIP = _multipliers()
 
 
-def band_keys(tokens: np.ndarray) -> np.ndarray:
-    """One key for each band of a set's smallest hash values."""
+def least_hashes(tokens: np.ndarray) -> np.ndarray:
+    """A set's smallest value under each hash function; two sets agree in as large a part of them as they share of their union."""
     least = np.full(len(_MULTIPLY), 0xFFFFFFFF, np.uint32)
     short = (tokens >> np.uint64(20)).astype(np.uint32)
     for i in range(0, len(short), 1024):
         np.minimum(least, ((short[i : i + 1024] * _MULTIPLY) ^ _FLIP).min(axis=1), out=least)
+    return least
+
+
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """One key for each band of a set's smallest hash values."""
     key = np.arange(_BANDS, dtype=np.uint64)
     for column in least.reshape(_BANDS, _ROWS).T:
         key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + column)
     return key
 
 
+def marks(least: np.ndarray) -> np.ndarray:
+    """Two bits of each smallest hash value: first all upper bits, then all lower ones, each padded to whole 64-bit words."""
+    scrambled = least * np.uint32(0x9E3779B1)
+    bits = np.zeros((2, -(-len(least) // 64) * 64), bool)
+    bits[0, : len(least)], bits[1, : len(least)] = scrambled >> 31, (scrambled >> 30) & 1
+    return np.packbits(bits).view(np.uint64)
+
+
 def set_key(tokens: np.ndarray) -> int:
     """A 64-bit name for a set."""
     return int(mixed(np.array([mixed(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))], np.uint64)).view(np.int64)[0])
 
 
 def sketches(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, n_shingles, set_id, bands`` of each document; the last two are null for an empty set."""
+    """``key, n_shingles, set_id, bands, marks`` of each document; the last three are null for an empty set."""
 
     def sketch(batches):
         for batch in batches:
             for first, part in text_slices(batch.column(1), 2_000_000):
                 sets = shingle_sets(part)
+                least = [least_hashes(s) if len(s) else None for s in sets]
                 yield pa.record_batch({
                     key: batch.column(0).slice(first, len(part)), "n_shingles": [len(s) for s in sets],
                     "set_id": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                    "bands": pa.array([band_keys(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                    "bands": pa.array([None if x is None else band_keys(x).tobytes() for x in least], pa.binary()),
+                    "marks": pa.array([None if x is None else marks(x).tobytes() for x in least], pa.binary()),
                 })
 
-    schema = f"`{key}` long, n_shingles long, set_id long, bands binary"
+    schema = f"`{key}` long, n_shingles long, set_id long, bands binary, marks binary"
     return documents.select(F.col(key).cast("long"), text).mapInArrow(sketch, schema)
 
 
-def _stars(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, the smallest set of each, and all distinct pairs of a key's set with its smallest."""
+def _distinct(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a key and a set, sorted."""
     order = np.lexsort((sets, keys))
     keys, sets = keys[order], sets[order]
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    least = np.repeat(sets[first], np.diff(np.append(first, len(keys))))
-    differ = sets != least
-    pairs = np.unique(np.column_stack([sets[differ], least[differ]]), axis=0)
-    return keys[first], sets[first], pairs
+    new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))[: len(keys)]
+    return keys[new], sets[new]
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a band, enough of them to connect all sets of the band.
+def shared_bands(sketched: DataFrame, most: int = 4096) -> DataFrame:
+    """``part, band, set_id`` of all sets that share a band with another one.
 
-    A task sends one set for each band it met, however many share it.
+    Sets of a band that must be compared are in one part.  A band of more than
+    ``most`` sets is cut into blocks, and each pair of blocks is a part.
     """
-    slices = shuffle_partitions(sketched.sparkSession)
+    known = sketched.where("set_id is not null").select("set_id", "bands")
+    slices = max(shuffle_partitions(sketched.sparkSession), known.count() // 20_000)
 
     def gather(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64)
-            keys, sets, pairs = _stars(bands, np.repeat(batch.column("set_id").to_numpy(), _BANDS))
+            names, first = np.unique(batch.column("set_id").to_numpy(), return_index=True)
+            bands = np.frombuffer(b"".join(batch.column("bands").take(pa.array(first)).to_pylist()), np.uint64)
+            keys, sets = _distinct(bands, np.repeat(names, _BANDS))
             edges = np.searchsorted(keys, np.array([(i << 64) // slices for i in range(1, slices)], np.uint64))
-            rows = [
-                {"slice": i, "keys": k.tobytes(), "sets": s.tobytes(), "pairs": b""}
-                for i, (k, s) in enumerate(zip(np.split(keys, edges), np.split(sets, edges), strict=True))
-            ]
-            for i, p in enumerate(np.array_split(pairs, slices)):
-                rows[i]["pairs"] = p.tobytes()
+            parts = zip(np.split(keys, edges), np.split(sets, edges), strict=True)
+            rows = [{"slice": i, "keys": k.tobytes(), "sets": s.tobytes()} for i, (k, s) in enumerate(parts) if len(k)]
             yield pa.RecordBatch.from_pylist(rows, _SLICE)
 
     def meet(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        _, _, pairs = _stars(joined("keys", np.uint64), joined("sets", np.int64))
-        pairs = np.unique(np.concatenate([pairs, joined("pairs", np.int64).reshape(-1, 2)]), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        keys, sets = _distinct(joined("keys", np.uint64), joined("sets", np.int64))
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        count = np.diff(np.append(first, len(keys)))
+        usual = np.repeat((count > 1) & (count <= most), count)
+        found = [(np.full(usual.sum(), table["slice"][0].as_py()), keys[usual], sets[usual])]
+        for at, size in zip(first[count > most], count[count > most], strict=True):
+            blocks = np.array_split(sets[at : at + size], -(-size // most))
+            for i, one in enumerate(blocks):
+                for j, other in enumerate(blocks[i + 1 :], i + 1):
+                    both = np.concatenate([one, other])
+                    part = mixed(keys[at : at + 1] + np.uint64(i * len(blocks) + j)).view(np.int64)
+                    found.append((np.repeat(part, len(both)), np.repeat(keys[at], len(both)), both))
+        part, band, names = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.table({"part": part, "band": band.view(np.int64), "set_id": names})
+
+    packed = known.mapInArrow(gather, "slice int, keys binary, sets binary")
+    return packed.groupBy("slice").applyInArrow(meet, "part long, band long, set_id long")
+
+
+_SLICE = pa.schema([("slice", pa.int32()), ("keys", pa.binary()), ("sets", pa.binary())])
+
+
+def close_pairs(sketch: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of rows of ``marks`` that differ in few places, enough of them to connect all such rows."""
+    half, left, pairs = sketch.shape[1] // 2, np.arange(len(sketch)), []
+    while len(left) > 1:
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
+            x = todo.pop()
+            differ = sketch[left] ^ sketch[x]
+            near = np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) <= _DIFFER
+            pairs += [(x, y) for y in left[near]]
+            todo += left[near].tolist()
+            left = left[~near]
+    return pairs
 
-    known = sketched.where("set_id is not null").select("set_id", "bands")
-    packed = known.mapInArrow(gather, "slice int, keys binary, sets binary, pairs binary")
-    return packed.groupBy("slice").applyInArrow(meet, "a long, b long")
 
+def candidate_pairs(sketched: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a band and whose marks are close, enough of them to connect all such sets.
+
+    In a large table a set shares some band with many that it has little in
+    common with.  Without a look at the marks, those would chain most of the
+    table into one cluster.
+    """
 
-_SLICE = pa.schema([("slice", pa.int32()), ("keys", pa.binary()), ("sets", pa.binary()), ("pairs", pa.binary())])
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        band, names = table["band"].to_numpy(), table["set_id"].to_numpy()
+        sketch = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint64).reshape(len(band), -1)
+        edges = [0, *(np.flatnonzero(np.diff(band)) + 1), len(band)]
+        pairs = [(i + x, i + y) for i, j in zip(edges[:-1], edges[1:], strict=True) for x, y in close_pairs(sketch[i:j])]
+        found = np.unique(names[np.array(pairs, np.int64).reshape(-1, 2)], axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    known = sketched.where("set_id is not null").select("set_id", "marks").distinct()
+    return shared_bands(sketched).join(known, "set_id").groupBy("part").applyInArrow(compare, "a long, b long")
 
 
 class _Groups:

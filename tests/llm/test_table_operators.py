@@ -61,6 +61,24 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_texts_of_one_template_do_not_form_a_cluster(spark):
+    draw = np.random.default_rng(10)
+    template = [f"t{i}" for i in range(120)]
+    texts = [" ".join(template + [f"w{i}" for i in draw.integers(0, 1 << 40, 120)]) for _ in range(150)]
+    rows = list(enumerate(texts + [f"{text} end" for text in texts[:20]]))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    sketched = similar_documents.sketches(documents, "doc_id", "text").cache()
+    names = {r.set_id: r.doc_id for r in sketched.collect()}
+    pairs = {tuple(sorted((names[r.a], names[r.b]))) for r in similar_documents.candidate_pairs(sketched).collect()}
+    assert pairs == {(i, i + 150) for i in range(20)}
+    whole, cut = ({(r.band, r.set_id) for r in similar_documents.shared_bands(sketched, most).collect()} for most in (4096, 7))
+    assert whole == cut
+    met = similar_documents.shared_bands(sketched, 7).groupBy("part", "band").agg(F.collect_set("set_id").alias("sets")).collect()
+    assert max(len(r.sets) for r in met) <= 14
+    together = {(r.band, a, b) for r in met for a in r.sets for b in r.sets}
+    assert together == {(k, a, b) for k, a in whole for j, b in whole if j == k}
+
+
 def test_one_row_of_each_group_stays_whatever_its_key(spark):
     one, two, three = ("one text about the sea and the wind", "another text on houses and old trees", "a third on bread and salt")
     rows = [(None, one), (None, two), (4, two), (3, two), (5, three), (5, three), (5, "the same key but other words"), (None, None)]
