@@ -18,6 +18,8 @@ its own, so no task holds more than two blocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,12 @@ def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
     return sets
 
 
+def sliced_sets(texts: pa.Array, size: int = 500_000) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """:func:`shingle_sets` of about ``size`` bytes of text at a time, which bounds the memory, each with its first text's place."""
+    for first, part in text_slices(texts, size):
+        yield first, shingle_sets(part)
+
+
 def _multipliers() -> tuple[np.ndarray, np.ndarray]:
     draw = mixed(np.arange(1, 2 * _BANDS * _ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
     return draw[0] | np.uint32(1), draw[1]
@@ -101,11 +109,10 @@ def sketches(documents: DataFrame, key: str, text: str) -> DataFrame:
 
     def sketch(batches):
         for batch in batches:
-            for first, part in text_slices(batch.column(1), 2_000_000):
-                sets = shingle_sets(part)
+            for first, sets in sliced_sets(batch.column(1)):
                 least = [least_hashes(s) if len(s) else None for s in sets]
                 yield pa.record_batch({
-                    key: batch.column(0).slice(first, len(part)), "n_shingles": [len(s) for s in sets],
+                    key: batch.column(0).slice(first, len(sets)), "n_shingles": [len(s) for s in sets],
                     "set_id": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     "bands": pa.array([None if x is None else band_keys(x).tobytes() for x in least], pa.binary()),
                     "marks": pa.array([None if x is None else marks(x).tobytes() for x in least], pa.binary()),
@@ -336,9 +343,9 @@ def set_links(documents: DataFrame, members: DataFrame, key: str, text: str, blo
 
     def tokens(batches):
         for batch in batches:
-            for first, part in text_slices(batch.column(text), 2_000_000):
-                rows = batch.slice(first, len(part)).drop_columns([text])
-                yield rows.append_column("tokens", pa.array([s.tobytes() for s in shingle_sets(part)], pa.binary()))
+            for first, sets in sliced_sets(batch.column(text)):
+                rows = batch.slice(first, len(sets)).drop_columns([text])
+                yield rows.append_column("tokens", pa.array([s.tobytes() for s in sets], pa.binary()))
 
     blocks = F.ceil(F.col("sets") / block)
     counted = members.join(members.groupBy("cluster").agg(F.count("*").alias("sets")), "cluster")

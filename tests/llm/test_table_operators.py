@@ -3,8 +3,10 @@
 import gzip
 import hashlib
 import io
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,15 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_sets_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(f"w{i * k}" for i in range(300)) for k in range(1, 2001)])
+    tracemalloc.start()
+    count = sum(len(sets) for _, sets in similar_documents.sliced_sets(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 2000 and peak < 50_000_000
+
+
 def test_texts_of_one_template_do_not_form_a_cluster(spark):
     draw = np.random.default_rng(10)
     template = [f"t{i}" for i in range(120)]
